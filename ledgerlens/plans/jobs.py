@@ -10,8 +10,19 @@ purpose is to store a table also write it under the session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from ledgerlens.operators import cleaning, sales
+from pyspark.sql import functions as F
+
+from ledgerlens.operators import baskets as bk
+from ledgerlens.operators import cleaning, lookup, sales
+from ledgerlens.operators import cohorts as ch
+from ledgerlens.operators import insights as ins
+from ledgerlens.operators import metrics as mt
+from ledgerlens.operators import products as pr
+from ledgerlens.operators import rfm as rf
+from ledgerlens.operators import risk as rk
+from ledgerlens.operators.kmeans import assign_clusters, fit_kmeans
+from ledgerlens.operators.silhouette import silhouette_scores
+from ledgerlens.sources.models import save_model
 from ledgerlens.plans.ledger import LedgerData
 from ledgerlens.plans.workspace import new_run_dir
 from ledgerlens.sources.ledger import ingest_ledgers as _ingest, read_ledger_tables
@@ -84,3 +95,289 @@ def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.approx_monthly_customers(_ledger(spark, data_dir).invoices)
+
+
+# ---------------------------------------------------------------- products
+
+
+def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.product_totals(_ledger(spark, data_dir).sales)
+
+
+def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.top_products(pr.product_totals(_ledger(spark, data_dir).sales))
+
+
+def product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.product_names(_ledger(spark, data_dir).sales)
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-product ABC classes; written as the class table."""
+    classes = pr.product_abc_classes(pr.product_totals(_ledger(spark, data_dir).sales))
+    return spark.read.parquet(write_table(classes, new_run_dir(spark, "abc-classes")))
+
+
+def abc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.abc_summary(pr.product_abc_classes(pr.product_totals(_ledger(spark, data_dir).sales)))
+
+
+def product_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.product_cancellations(_ledger(spark, data_dir).lines)
+
+
+def top_cancelled_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.top_cancelled_products(pr.product_cancellations(_ledger(spark, data_dir).lines))
+
+
+# ---------------------------------------------------------------- baskets
+
+
+class _Baskets:
+    """Basket relations of one ledger, built lazily and shared."""
+
+    def __init__(self, data: LedgerData, min_count: int = 20):
+        self.data = data
+        self.baskets = bk.eligible_baskets(data.sales)
+        self.counts = bk.item_counts(self.baskets)
+        self.pairs = bk.pair_counts(self.baskets, min_count=min_count, prune=True, counts=self.counts)
+        self.metrics = bk.pair_metrics(self.pairs, self.counts)
+        self.names = pr.product_names(data.sales)
+
+    def two_way(self) -> DataFrame:
+        return bk.two_way_rules(self.metrics, self.names)
+
+    def recommendations(self) -> DataFrame:
+        return bk.recommendations(self.two_way())
+
+
+def eligible_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bk.eligible_baskets(_ledger(spark, data_dir).sales)
+
+
+def basket_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _Baskets(_ledger(spark, data_dir)).counts
+
+
+def basket_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _Baskets(_ledger(spark, data_dir)).pairs
+
+
+def basket_pair_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _Baskets(_ledger(spark, data_dir)).metrics.drop("total_baskets")
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _Baskets(_ledger(spark, data_dir))
+    return bk.association_rules(b.metrics, b.names)
+
+
+def two_way_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _Baskets(_ledger(spark, data_dir)).two_way()
+
+
+def top_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _Baskets(_ledger(spark, data_dir))
+    return bk.top_associations(b.metrics, b.names)
+
+
+def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five co-purchases per product; written as the recommendation table."""
+    recs = _Baskets(_ledger(spark, data_dir)).recommendations()
+    return spark.read.parquet(write_table(recs, new_run_dir(spark, "recommendations")))
+
+
+def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = _ledger(spark, data_dir)
+    b = _Baskets(data)
+    return lookup.recommend_for_requests(data.table("recommend_requests"), b.names, b.counts, b.recommendations())
+
+
+# ---------------------------------------------------------------- customers
+
+
+def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rf.rfm_features(_ledger(spark, data_dir).invoices)
+
+
+def rfm_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rf.rfm_standardized(rf.rfm_features(_ledger(spark, data_dir).invoices))
+
+
+def cohort_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ch.cohort_assignments(_ledger(spark, data_dir).invoices)
+
+
+def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ch.cohort_counts(ch.cohort_assignments(_ledger(spark, data_dir).invoices))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ch.cohort_retention(cohort_counts(spark, data_dir))
+
+
+def cohort_retention_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ch.cohort_retention_wide(cohort_retention(spark, data_dir))
+
+
+def k_selection(spark: SparkSession, data_dir: str, ks=range(2, 8), n_init: int = 20) -> DataFrame:
+    """Inertia and silhouette of the best of ``n_init`` k-means starts per k."""
+    z = rf.rfm_standardized(rf.rfm_features(_ledger(spark, data_dir).invoices))
+    points = z.select("customer_id", F.array(*rf.Z_COLUMNS).alias("features")).persist()
+    models = fit_kmeans(points, list(ks), n_init=n_init)
+    labelled = points
+    for k, m in models.items():
+        labelled = assign_clusters(labelled, m.centers).withColumnRenamed("cluster", f"k{k}")
+    scores = {r["labels"]: r["silhouette"] for r in silhouette_scores(labelled, [f"k{k}" for k in models]).collect()}
+    points.unpersist()
+    rows = [(k, float(m.inertia), float(scores.get(f"k{k}", 0.0))) for k, m in sorted(models.items())]
+    return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
+
+
+def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with cluster and segment; writes the segment and summary tables."""
+    data = _ledger(spark, data_dir)
+    customers, summary = rf.segment_customers(rf.rfm_features(data.invoices), data.table("segment_names"))
+    run = new_run_dir(spark, "segments")
+    path = write_table(customers, f"{run}/customer_segments")
+    write_table(spark.read.parquet(path).transform(_summary_from(data)), f"{run}/segment_summary")
+    return spark.read.parquet(path)
+
+
+def _summary_from(data: LedgerData):
+    def build(customers: DataFrame) -> DataFrame:
+        return rf.segment_summary(customers.drop("segment"), data.table("segment_names"))
+
+    return build
+
+
+def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = _ledger(spark, data_dir)
+    _, summary = rf.segment_customers(rf.rfm_features(data.invoices), data.table("segment_names"))
+    return summary
+
+
+# ---------------------------------------------------------------- risk model
+
+
+class _Risk:
+    """Events, history, features and split of one ledger."""
+
+    def __init__(self, data: LedgerData):
+        self.events = rk.order_events(data.lines)
+        self.history = rk.customer_order_history(self.events)
+        self.features = rk.risk_features(self.events, self.history)
+        self.split = rk.time_split(self.events)
+
+    def part(self, name: str) -> DataFrame:
+        return self.features.join(self.split.filter(F.col("split") == name).select("invoice_no"), "invoice_no")
+
+
+def order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rk.order_events(_ledger(spark, data_dir).lines)
+
+
+def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rk.customer_order_history(rk.order_events(_ledger(spark, data_dir).lines))
+
+
+def risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model dataset; written as a table."""
+    r = _Risk(_ledger(spark, data_dir))
+    return spark.read.parquet(write_table(r.features, new_run_dir(spark, "model-dataset")))
+
+
+def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rk.time_split(rk.order_events(_ledger(spark, data_dir).lines))
+
+
+def feature_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _Risk(_ledger(spark, data_dir))
+    return rk.feature_defaults(rk.events_with_history(r.events, r.history))
+
+
+def approx_feature_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _Risk(_ledger(spark, data_dir))
+    return rk.approx_feature_defaults(rk.events_with_history(r.events, r.history))
+
+
+def _fit(spark: SparkSession, r: _Risk):
+    train = r.part("train").persist()
+    model = rk.train_risk_model(train)
+    train.unpersist()
+    return model
+
+
+def country_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _Risk(_ledger(spark, data_dir))
+    return rk.country_one_hot(_fit(spark, r), r.features)
+
+
+def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, save the pipeline and write the coefficient table."""
+    r = _Risk(_ledger(spark, data_dir))
+    model = _fit(spark, r)
+    run = new_run_dir(spark, "risk-model")
+    save_model(model, f"{run}/pipeline")
+    return spark.read.parquet(write_table(rk.model_coefficients(model), f"{run}/coefficients"))
+
+
+def predict_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _Risk(_ledger(spark, data_dir))
+    return rk.predict_risk(_fit(spark, r), r.part("test"))
+
+
+def risk_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split sizes and dates, base rate and test metrics; written as a table."""
+    r = _Risk(_ledger(spark, data_dir))
+    model = _fit(spark, r)
+    evaluation = model_evaluation(r, rk.predict_risk(model, r.part("test")))
+    return spark.read.parquet(write_table(evaluation, new_run_dir(spark, "model-evaluation")))
+
+
+def model_evaluation(r: _Risk, scored: DataFrame) -> DataFrame:
+    train, test = r.part("train"), r.part("test")
+    sizes = train.agg(F.count(F.lit(1)).alias("train_events"), F.to_date(F.max("invoice_ts")).alias("train_end"))
+    test_part = test.agg(
+        F.count(F.lit(1)).alias("test_events"),
+        F.to_date(F.min("invoice_ts")).alias("test_start"),
+        F.to_date(F.max("invoice_ts")).alias("test_end"),
+        F.avg(F.col("is_cancelled").cast("double")).alias("test_cancel_rate"),
+    )
+    row = sales.combine_single_rows(sizes, test_part, mt.ranking_metrics(scored), mt.precision_recall(scored))
+    return row.select(
+        F.col("train_events").cast("bigint"),
+        F.col("test_events").cast("bigint"),
+        "train_end",
+        "test_start",
+        "test_end",
+        "test_cancel_rate",
+        "roc_auc",
+        "pr_auc",
+        "precision",
+        "recall",
+    )
+
+
+def score_risk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = _ledger(spark, data_dir)
+    r = _Risk(data)
+    model = _fit(spark, r)
+    defaults = rk.feature_defaults(rk.events_with_history(r.events, r.history))
+    return rk.score_requests(data.table("risk_requests"), rk.model_coefficients(model), defaults)
+
+
+# ---------------------------------------------------------------- insights
+
+
+def headline_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = _ledger(spark, data_dir)
+    b = _Baskets(data)
+    classes = pr.product_abc_classes(pr.product_totals(data.sales))
+    return ins.headline_insights(
+        pr.abc_summary(classes),
+        sales.weekday_profile(data.invoices),
+        sales.hourly_profile(data.invoices),
+        bk.top_associations(b.metrics, b.names),
+        pr.top_cancelled_products(pr.product_cancellations(data.lines)),
+    )
