@@ -13,9 +13,12 @@ from ledgerlens.functions.parse import (
     customer_id_from_text,
     nan_to_null,
 )
+from ledgerlens.functions.money import money_sum, MONEY
 from ledgerlens.functions.dates import month_label, month_index, weekday0, whole_days_between, fractional_days_between
 
 __all__ = [
+    "money_sum",
+    "MONEY",
     "strip_ws",
     "is_blank",
     "parse_quantity",

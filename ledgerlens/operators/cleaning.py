@@ -57,9 +57,14 @@ def dedup_lines(aligned: DataFrame) -> DataFrame:
     """Keep one copy of rows equal in all eight raw ledger columns.
 
     ``source_file`` and ``loaded_at`` are ignored, so a line re-sent in a later
-    extract file is a repeat. Which copy's load columns survive is arbitrary.
+    extract file is a repeat; the copy loaded first (then the smallest file
+    name) is kept. One aggregation with map-side combine: repeats collapse
+    before the shuffle.
     """
-    return aligned.dropDuplicates(RAW_COLUMNS)
+    if "loaded_at" not in aligned.columns:
+        return aligned.dropDuplicates(RAW_COLUMNS)
+    first = F.min(F.struct(F.col("loaded_at"), F.col("source_file"))).alias("_first")
+    return aligned.groupBy(*RAW_COLUMNS).agg(first).select(*RAW_COLUMNS, "_first.loaded_at", "_first.source_file")
 
 
 def strip_invoice(df: DataFrame) -> DataFrame:

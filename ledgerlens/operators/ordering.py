@@ -1,11 +1,16 @@
 """Positions and running totals over a global order, without one big task.
 
 A window with an ``orderBy`` but no ``partitionBy`` moves every row into a
-single partition. ``running_totals`` instead range-partitions the rows on the
-sort key (Spark samples the key to pick the boundaries, so even a key value
-holding many rows is split on the tie-breaking columns), runs the window
-inside each range, and adds the totals of all earlier ranges, computed from a
-table with one row per range. The answer is exact; the boundaries only affect
+single partition. ``running_totals`` instead cuts the key range into
+buckets, runs the window inside each bucket, and adds the totals of all
+earlier buckets, taken from a table with one row per bucket.
+
+Bucket boundaries are full sort keys picked from a small sample (its size
+depends on the bucket count, not on the data), fixed once on the driver and
+applied as literals. Every use of the bucket column therefore sees the same
+assignment, even if an upstream shuffle returns rows in another order on a
+retry. Because the order is total (unique keys), no bucket can hold more
+than about its share of rows. The answer is exact; boundaries affect only
 balance.
 """
 
@@ -17,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_range_bucket"
+# Sampled keys per bucket when choosing boundaries.
+SAMPLE_PER_BUCKET = 64
 
 
 def _bucket_count(df: DataFrame, n_buckets: int | None) -> int:
@@ -25,51 +32,92 @@ def _bucket_count(df: DataFrame, n_buckets: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _order_keys(order: Sequence[Column | str | tuple]) -> list[tuple[str, bool]]:
+    keys = []
+    for o in order:
+        if isinstance(o, tuple):
+            keys.append((o[0], bool(o[1])))
+        else:
+            keys.append((o, True))
+    return keys
+
+
+def range_buckets(df: DataFrame, keys: list[tuple[str, bool]], n_buckets: int) -> Column:
+    """A bucket id, monotone in the sort order, from sampled boundaries."""
+    if n_buckets <= 1:
+        return F.lit(0)
+    names = [k for k, _ in keys]
+    types = dict(df.dtypes)
+    sortable = [F.col(k) if asc else -F.col(k) for k, asc in keys]
+    n = df.count()
+    if n == 0:
+        return F.lit(0)
+    fraction = min(1.0, SAMPLE_PER_BUCKET * n_buckets / n)
+    sample = df.sample(fraction=fraction, seed=17).select(*[s.alias(k) for s, k in zip(sortable, names)]).collect()
+    ordered = sorted((tuple(r) for r in sample), key=lambda t: tuple((v is not None, v) for v in t))
+    if not ordered:
+        return F.lit(0)
+    cuts = []
+    for i in range(1, n_buckets):
+        b = ordered[min(len(ordered) - 1, (i * len(ordered)) // n_buckets)]
+        if not cuts or cuts[-1] != b:
+            cuts.append(b)
+    key_struct = F.struct(*[s.alias(k) for s, k in zip(sortable, names)])
+    bucket = F.lit(0)
+    for b in cuts:
+        lit = F.struct(
+            *[
+                (F.lit(v) if v is not None else F.lit(None)).cast(types[k]).alias(k)
+                for v, (k, _) in zip(b, keys)
+            ]
+        )
+        bucket = bucket + F.when(key_struct > lit, F.lit(1)).otherwise(F.lit(0))
+    return bucket
+
+
 def running_totals(
     df: DataFrame,
-    order: Sequence[Column],
+    order: Sequence[str | tuple],
     sums: Mapping[str, Column] | None = None,
     position: str = "position",
     n_buckets: int | None = None,
 ) -> DataFrame:
     """Add a 1-based ``position`` in ``order`` and inclusive running sums.
 
-    ``order`` must be a total order (end it with a unique key) for the
-    positions to be deterministic. ``sums`` maps an output name to the column
-    to accumulate; use decimals where the running sum must be exact.
+    ``order`` lists column names, or (name, ascending) pairs; a descending
+    key must be numeric. It must be a total order (end it with a unique key)
+    for the positions to be deterministic. ``sums`` maps an output name to
+    the column to accumulate; use decimals where the sum must be exact.
     """
+    keys = _order_keys(order)
     sums = dict(sums or {})
     value_names = {f"_v_{i}": expr for i, expr in enumerate(sums.values())}
     staged = df.withColumns(value_names) if value_names else df
-    ranged = staged.repartitionByRange(_bucket_count(df, n_buckets), *order).withColumn(
-        BUCKET, F.spark_partition_id()
-    )
+    bucketed = staged.withColumn(BUCKET, range_buckets(staged, keys, _bucket_count(df, n_buckets)))
+    sort = [F.col(k).asc_nulls_first() if asc else F.col(k).desc_nulls_last() for k, asc in keys]
 
-    inside = Window.partitionBy(BUCKET).orderBy(*order)
+    inside = Window.partitionBy(BUCKET).orderBy(*sort)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = ranged.withColumns(
+    within = bucketed.withColumns(
         {"_pos_in": F.row_number().over(inside), **{f"_cum{v}": F.sum(v).over(upto) for v in value_names}}
     )
-
-    per_bucket = ranged.groupBy(BUCKET).agg(
+    per_bucket = bucketed.groupBy(BUCKET).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(v).alias(f"_t{v}") for v in value_names]
     )
     before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range: bounded by n_buckets, so the global window is cheap.
+    # One row per bucket: bounded by n_buckets, so this global window is cheap.
     offsets = per_bucket.select(
         BUCKET,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         *[F.coalesce(F.sum(f"_t{v}").over(before), F.lit(0)).alias(f"_off{v}") for v in value_names],
     )
-
     joined = within.join(F.broadcast(offsets), BUCKET)
     out_cols = {position: (F.col("_pos_in") + F.col("_off_n")).cast("bigint")}
     for out_name, v in zip(sums.keys(), value_names):
         out_cols[out_name] = F.col(f"_cum{v}") + F.col(f"_off{v}")
-    result = joined.withColumns(out_cols)
     helper = [BUCKET, "_pos_in", "_off_n", *value_names]
     helper += [f"_cum{v}" for v in value_names] + [f"_off{v}" for v in value_names]
-    return result.drop(*helper)
+    return joined.withColumns(out_cols).drop(*helper)
 
 
 def exact_medians(long: DataFrame, key: str, value: str, n_buckets: int | None = None) -> DataFrame:
@@ -81,7 +129,7 @@ def exact_medians(long: DataFrame, key: str, value: str, n_buckets: int | None =
     averaged. Nulls are skipped; a key with no values is absent.
     """
     counted = long.filter(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = running_totals(counted, [F.col(key).asc(), F.col(value).asc()], {"_cum": F.col("_c")}, n_buckets=n_buckets)
+    ranked = running_totals(counted, [key, value], {"_cum": F.col("_c")}, n_buckets=n_buckets)
     # Rows in this key before the key's first value: the running count
     # restarts per key by subtracting the key's starting offset.
     per_key = counted.groupBy(key).agg(F.sum("_c").alias("_n"))

@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.money import money_sum
 from ledgerlens.operators.ordering import running_totals
 from ledgerlens.operators.sales import first_by_time, ranked_rows
 
@@ -27,7 +28,7 @@ def product_totals(sales: DataFrame) -> DataFrame:
         .groupBy(*PRODUCT_KEY)
         .agg(
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
-            F.coalesce(F.sum("line_value"), F.lit(0.0)).alias("revenue"),
+            money_sum("line_value").alias("revenue"),
             F.count_distinct("invoice_no").alias("orders"),
             F.count_distinct("customer_id").alias("customers"),
         )
@@ -59,9 +60,10 @@ def product_abc_classes(totals: DataFrame, a: float = 0.70, b: float = 0.90) ->
     reaches ``a`` stays A and a row crossing both thresholds is B. Thresholds
     are compared on exact decimal totals (70, 20, 10 gives A, B, C).
     """
-    order = [F.desc("revenue"), F.asc("stock_code"), F.asc("description")]
     exact = F.col("revenue").cast(EXACT_MONEY)
-    ranked = running_totals(totals, order, {"_cum": exact}, position="rank")
+    ranked = running_totals(
+        totals, [("revenue", False), "stock_code", "description"], {"_cum": exact}, position="rank"
+    )
     total = totals.select(F.sum(F.col("revenue").cast(EXACT_MONEY))).scalar()
     a_cut = total * F.lit(Decimal(str(a)))
     b_cut = total * F.lit(Decimal(str(b)))
@@ -91,13 +93,13 @@ def abc_summary(classified: DataFrame) -> DataFrame:
     ``orders`` sums the products' order counts, so an invoice counts once per
     product in it.
     """
-    total = classified.select(F.sum("revenue")).scalar()
+    total = classified.select(money_sum("revenue")).scalar()
     return classified.groupBy("abc_class").agg(
         F.count(F.lit(1)).alias("products"),
-        F.sum("revenue").alias("revenue"),
+        money_sum("revenue").alias("revenue"),
         F.sum("quantity").cast("bigint").alias("quantity"),
         F.sum("orders").cast("bigint").alias("orders"),
-        F.try_divide(F.sum("revenue"), total).alias("revenue_share"),
+        F.try_divide(money_sum("revenue"), total).alias("revenue_share"),
     )
 
 

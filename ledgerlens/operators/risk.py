@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import fractional_days_between, weekday0
+from ledgerlens.functions.money import MONEY, money_sum
 from ledgerlens.functions.text import strip_ws
 from ledgerlens.operators.ordering import exact_medians, running_totals
 from ledgerlens.operators.sales import first_by_time
@@ -71,7 +72,7 @@ def order_events(lines: DataFrame) -> DataFrame:
         first_by_time("customer_id").alias("customer_id"),
         first_by_time("country").alias("country"),
         F.max(F.col("is_cancelled").cast("int")).alias("is_cancelled"),
-        F.coalesce(F.sum("line_value"), F.lit(0.0)).alias("order_value"),
+        money_sum("line_value").alias("order_value"),
         F.coalesce(F.sum(F.abs("quantity")), F.lit(0)).cast("bigint").alias("total_quantity"),
         F.count_distinct("stock_code").alias("unique_products"),
         F.count(F.lit(1)).alias("line_count"),
@@ -95,7 +96,7 @@ def customer_order_history(events: DataFrame, bucket_unit: str = "day") -> DataF
         "invoice_ts",
         "customer_id",
         "is_cancelled",
-        F.when(F.col("is_cancelled") == 0, F.col("order_value")).otherwise(F.lit(0.0)).alias("_spend"),
+        F.when(F.col("is_cancelled") == 0, F.col("order_value")).otherwise(F.lit(0.0)).cast(MONEY).alias("_spend"),
         F.date_trunc(bucket_unit, "invoice_ts").cast("timestamp_ntz").alias("_slice"),
     )
     slices = ev.groupBy("customer_id", "_slice").agg(
@@ -111,7 +112,7 @@ def customer_order_history(events: DataFrame, bucket_unit: str = "day") -> DataF
         "_slice",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off_c"),
-        F.coalesce(F.sum("_s").over(before), F.lit(0.0)).alias("_off_s"),
+        F.coalesce(F.sum("_s").over(before), F.lit(0).cast(MONEY)).alias("_off_s"),
         F.lag("_last").over(earlier).alias("_off_last"),
     )
     inside = Window.partitionBy("customer_id", "_slice").orderBy("invoice_ts", "invoice_no")
@@ -123,7 +124,7 @@ def customer_order_history(events: DataFrame, bucket_unit: str = "day") -> DataF
         "_slice",
         (F.row_number().over(inside) - 1).alias("_in_n"),
         F.coalesce(F.sum("is_cancelled").over(inside_before), F.lit(0)).alias("_in_c"),
-        F.coalesce(F.sum("_spend").over(inside_before), F.lit(0.0)).alias("_in_s"),
+        F.coalesce(F.sum("_spend").over(inside_before), F.lit(0).cast(MONEY)).alias("_in_s"),
         F.lag("invoice_ts").over(inside).alias("_in_last"),
     )
     joined = within.join(offsets, ["customer_id", "_slice"])
@@ -139,7 +140,7 @@ def customer_order_history(events: DataFrame, bucket_unit: str = "day") -> DataF
         F.when(prior_orders > 0, prior_cancel.cast("double") / prior_orders).otherwise(F.lit(0.0)).alias(
             "prior_cancel_rate"
         ),
-        (F.col("_in_s") + F.col("_off_s")).alias("prior_spend"),
+        (F.col("_in_s") + F.col("_off_s")).cast("double").alias("prior_spend"),
         F.least(F.greatest(gap, F.lit(0.0)), F.lit(MAX_GAP_DAYS)).alias("days_since_last"),
     )
 
@@ -187,7 +188,7 @@ def risk_features(events: DataFrame, history: DataFrame) -> DataFrame:
 
 def time_split(events: DataFrame, fraction: float = 0.8) -> DataFrame:
     """Position in (invoice_ts, invoice_no) order; the first floor(f·n) train."""
-    ranked = running_totals(events.select("invoice_no", "invoice_ts"), [F.col("invoice_ts"), F.col("invoice_no")])
+    ranked = running_totals(events.select("invoice_no", "invoice_ts"), ["invoice_ts", "invoice_no"])
     n = events.select(F.count(F.lit(1))).scalar()
     share = Fraction(fraction).limit_denominator(1_000_000)
     num, den = F.lit(share.numerator).cast("long"), F.lit(share.denominator).cast("long")
@@ -254,6 +255,11 @@ def _scaler_stage(stats: dict[str, tuple[float, float]]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {parts} FROM __THIS__")
 
 
+# Training rows per partition: the solver makes one pass per iteration, so
+# partitions are sized to the data rather than left at the shuffle default.
+ROWS_PER_PARTITION = 500_000
+
+
 def train_risk_model(train: DataFrame, c: float = 0.6, max_iter: int = 1500, tol: float = 1e-9) -> PipelineModel:
     """Class-balanced L2 logistic regression on scaled numerics and countries.
 
@@ -267,7 +273,9 @@ def train_risk_model(train: DataFrame, c: float = 0.6, max_iter: int = 1500, tol
     weight = F.lit(0.0)
     for label, cnt in counts.items():
         weight = F.when(F.col("is_cancelled") == label, F.lit(n / (2.0 * cnt))).otherwise(weight)
-    weighted = train.withColumns({"_w": weight, "_label": F.col("is_cancelled").cast("double")})
+    weighted = train.withColumns({"_w": weight, "_label": F.col("is_cancelled").cast("double")}).repartition(
+        max(1, -(-n // ROWS_PER_PARTITION))
+    )
     stats = fit_scaler(train, NUMERIC_FEATURES)
     pipeline = Pipeline(
         stages=[

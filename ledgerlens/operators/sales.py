@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import month_label, weekday0
+from ledgerlens.functions.money import money_sum
 
 # English weekday names, Monday first (weekday 0).
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -42,14 +43,14 @@ def invoice_rollup(sales: DataFrame) -> DataFrame:
         first_by_time("customer_id").alias("customer_id"),
         first_by_time("country").alias("country"),
         F.min("invoice_ts").alias("invoice_ts"),
-        F.coalesce(F.sum("line_value"), F.lit(0.0)).alias("revenue"),
+        money_sum("line_value").alias("revenue"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("items"),
     )
 
 
 def _sales_measures():
     return [
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+        money_sum("revenue").alias("revenue"),
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
     ]
@@ -153,7 +154,7 @@ def sales_kpis(lines: DataFrame, invoices: DataFrame, best_k: int = 4) -> DataFr
     )
     invoice_part = invoices.agg(
         F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+        money_sum("revenue").alias("revenue"),
     )
     customer_part = (
         invoices.groupBy("customer_id")

@@ -25,8 +25,8 @@ SHARED_RELATIONS = [
     "basket_items",
     "basket_item_counts",
     "basket_pair_counts",
-    "basket_pair_metrics",
-    "association_rules",
+    "pair_stats",
+    "directed_rules",
     "two_way_rules",
     "product_abc_classes",
     "product_cancellations",
@@ -45,7 +45,7 @@ def sql_text(name: str) -> str:
 
 def available() -> list[str]:
     """Names of job results that have a reference query."""
-    shared = set(SHARED_RELATIONS) - {"typed_lines", "basket_items"}
+    shared = set(SHARED_RELATIONS) - {"typed_lines", "basket_items", "pair_stats", "directed_rules"}
     bodies = {p.stem for p in _SQL_DIR.glob("*.sql")} - set(SHARED_RELATIONS)
     return sorted(bodies | (shared & {p.stem for p in _SQL_DIR.glob("*.sql")}))
 
@@ -60,6 +60,9 @@ def reference_query(name: str) -> str:
         upto = present
         body = sql_text(name)
     ctes = ",\n".join(f"{r} AS (\n{_strip_comments(sql_text(r))}\n)" for r in upto)
+    body = _strip_comments(body).lstrip()
+    if body.upper().startswith("WITH "):
+        return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
 
 

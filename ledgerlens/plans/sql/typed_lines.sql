@@ -1,4 +1,5 @@
--- Both extracts with repeats removed per extract (raw values, nulls equal),
+-- Both extracts with repeats removed per extract (raw values, nulls equal;
+-- the earliest loaded copy is kept),
 -- coerced to types; bad text becomes null and the invoice number is stripped.
 SELECT coalesce(regexp_replace(invoice_no, '^\s+|\s+$', '', 'g'), 'nan') AS invoice_no,
        stock_code,
@@ -27,6 +28,6 @@ SELECT coalesce(regexp_replace(invoice, '^\s+|\s+$', '', 'g'), 'nan') AS invoice
        country,
        source_file
 FROM (SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country,
-             min(source_file) AS source_file
+             arg_min(source_file, (loaded_at, source_file)) AS source_file
       FROM invoice_lines
       GROUP BY ALL) AS c
