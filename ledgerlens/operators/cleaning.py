@@ -116,8 +116,11 @@ def flag_cancellations(df: DataFrame, prefix: str = "C") -> DataFrame:
     )
 
 
-def normalize_fields(valid: DataFrame) -> DataFrame:
-    """Step 4: stripped names, known country, cancellation flag, value, month."""
+def normalize_fields(valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Step 4: stripped names, known country, cancellation flag, value, month.
+
+    ``keep`` names further columns to carry through.
+    """
     out = valid.withColumns(
         {
             "description": strip_ws("description"),
@@ -126,7 +129,7 @@ def normalize_fields(valid: DataFrame) -> DataFrame:
             "year_month": month_label("invoice_ts"),
         }
     )
-    return flag_cancellations(out).select(*LINE_COLUMNS)
+    return flag_cancellations(out).select(*LINE_COLUMNS, *keep)
 
 
 def clean_typed(typed: DataFrame) -> DataFrame:

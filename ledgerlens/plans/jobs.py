@@ -27,6 +27,7 @@ from ledgerlens.plans.ledger import LedgerData
 from ledgerlens.plans.workspace import new_run_dir
 from ledgerlens.sources.ledger import ingest_ledgers as _ingest, read_ledger_tables
 from ledgerlens.sources.tables import write_table
+from ledgerlens.streaming.extracts import merge_late_extracts as _merge_extracts
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> LedgerData:
@@ -381,3 +382,16 @@ def headline_insights(spark: SparkSession, data_dir: str) -> DataFrame:
         bk.top_associations(b.metrics, b.names),
         pr.top_cancelled_products(pr.product_cancellations(data.lines)),
     )
+
+
+# ---------------------------------------------------------------- incremental
+
+
+def merge_late_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the older extract, then the current extract's files in load
+    order, into a stored valid-lines table; stop midway and resume, as a
+    nightly job does after an interruption."""
+    legacy, current = read_ledger_tables(spark, data_dir)
+    store = new_run_dir(spark, "merged-lines")
+    _merge_extracts(spark, legacy, current, store, stop_after=4)
+    return _merge_extracts(spark, legacy, current, store)
