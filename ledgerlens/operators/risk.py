@@ -283,7 +283,7 @@ def train_risk_model(train: DataFrame, c: float = 0.6, max_iter: int = 1500, tol
             StringIndexer(
                 inputCol="country", outputCol="_country_idx", handleInvalid="keep", stringOrderType="alphabetAsc"
             ),
-            OneHotEncoder(inputCol="_country_idx", outputCol="country_vec", dropLast=True, handleInvalid="keep"),
+            OneHotEncoder(inputCol="_country_idx", outputCol="country_vec", dropLast=True),
             VectorAssembler(inputCols=[f"z_{f}" for f in NUMERIC_FEATURES] + ["country_vec"], outputCol="_x"),
             LogisticRegression(
                 featuresCol="_x",

@@ -395,3 +395,65 @@ def merge_late_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_run_dir(spark, "merged-lines")
     _merge_extracts(spark, legacy, current, store, stop_after=4)
     return _merge_extracts(spark, legacy, current, store)
+
+
+# ---------------------------------------------------------------- full report
+
+
+def _report(spark: SparkSession, data_dir: str, run: str):
+    from ledgerlens.plans.report import ReportTables
+
+    data = _ledger(spark, data_dir)
+    return ReportTables(data, data.table("segment_names")).build(model_dir=f"{run}/model")
+
+
+def full_retail_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean once, build every result table and write them all; returns
+    the list of written tables with their row counts."""
+    from ledgerlens.plans.report import write_report
+
+    run = new_run_dir(spark, "report")
+    listing = write_report(_report(spark, data_dir, run), f"{run}/tables")
+    counts = [(r["table"], r["path"], spark.read.parquet(r["path"]).count()) for r in listing.collect()]
+    return spark.createDataFrame(counts, "table string, path string, rows bigint")
+
+
+def export_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every result table as headed CSV (overwriting) and read each
+    back with its declared schema; returns table, rows and schema."""
+    from ledgerlens.plans.report import read_report, write_report
+
+    run = new_run_dir(spark, "export")
+    tables = _report(spark, data_dir, run)
+    schemas = {name: df.schema for name, df in tables.items()}
+    listing = write_report(tables, f"{run}/csv", fmt="csv")
+    back = read_report(spark, listing, schemas, fmt="csv")
+    rows = [(name, df.count(), df.schema.simpleString()) for name, df in back.items()]
+    return spark.createDataFrame(rows, "table string, rows bigint, schema string")
+
+
+def result_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report, read it back and check it: tables present, row
+    counts, KPI and AUC floors, audit total against the raw row count."""
+    from ledgerlens.plans.report import check_report, write_report
+
+    run = new_run_dir(spark, "checked-report")
+    tables = _report(spark, data_dir, run)
+    listing = write_report(tables, f"{run}/tables")
+    written = {r["table"]: spark.read.parquet(r["path"]) for r in listing.collect()}
+    legacy, current = read_ledger_tables(spark, data_dir)
+    raw_rows = legacy.count() + current.count()
+    return check_report(spark, written, raw_rows)
+
+
+def dashboard_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested, rounded JSON document for a dashboard (one row); also
+    written as a text file."""
+    from ledgerlens.plans.report import dashboard_payload as payload, source_info, write_report
+
+    run = new_run_dir(spark, "dashboard")
+    listing = write_report(_report(spark, data_dir, run), f"{run}/tables")
+    written = {r["table"]: spark.read.parquet(r["path"]) for r in listing.collect()}
+    doc = payload(written, source_info(data_dir))
+    doc.coalesce(1).write.mode("overwrite").text(f"{run}/dashboard_json")
+    return spark.read.text(f"{run}/dashboard_json").withColumnRenamed("value", "payload")
