@@ -195,3 +195,12 @@ def cleaning_audit(*raw_extracts: DataFrame) -> DataFrame:
     return total.select(
         F.inline(F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).alias("count")) for n in names]))
     )
+
+
+def rejected_line_summary(rejected: DataFrame) -> DataFrame:
+    """Rejected rows per extract file with the count failing each check,
+    for data-quality follow-up of the files that bring the most dirt."""
+    return rejected.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rejected_rows"),
+        *[F.count_if(F.col(name)).alias(name) for name in FLAG_COLUMNS],
+    )

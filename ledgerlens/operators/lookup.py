@@ -58,30 +58,48 @@ def code_index(names: DataFrame, counts: DataFrame) -> DataFrame:
     return _best(ranked, "term")
 
 
-def substring_index(names: DataFrame, counts: DataFrame) -> DataFrame:
-    """Every substring of every lower-cased product name -> its best product."""
+def term_lengths(requests: DataFrame) -> list[int]:
+    """Distinct lengths of the requests' search terms (at most the longest
+    term, a few dozen values), to index only substrings of those lengths."""
+    return sorted(
+        r[0] for r in requests.select(F.length(request_text("query")).alias("n")).distinct().collect() if r[0]
+    )
+
+
+def substring_index(names: DataFrame, counts: DataFrame, lengths: list[int] | None = None) -> DataFrame:
+    """Substrings of the lower-cased product names -> the best product.
+
+    With ``lengths``, only substrings of those lengths are listed, which is
+    exact for terms of those lengths; without, every substring is.
+    """
     ranked = _ranked_products(names, counts).withColumn("name", F.lower("description"))
-    starts = ranked.filter(F.length("name") > 0).select(
-        "stock_code", "baskets", "name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("s")
+    if lengths is None:
+        sizes = F.sequence(F.lit(1), F.length("name"))
+    else:
+        sizes = F.filter(F.array(*[F.lit(n) for n in lengths]), lambda n: n <= F.length("name"))
+    by_size = ranked.filter(F.length("name") > 0).select(
+        "stock_code", "baskets", "name", F.explode(sizes).alias("n")
     )
-    subs = starts.select(
+    subs = by_size.select(
         "stock_code",
         "baskets",
         F.explode(
             F.transform(
-                F.sequence(F.lit(1), F.length("name") - F.col("s") + F.lit(1)),
-                lambda n: F.substring(F.col("name"), F.col("s"), n),
+                F.sequence(F.lit(1), F.length("name") - F.col("n") + F.lit(1)),
+                lambda s: F.substring(F.col("name"), s, F.col("n")),
             )
         ).alias("term"),
-    ).distinct()
+    )
     return _best(subs, "term")
 
 
-def match_requests(requests: DataFrame, names: DataFrame, counts: DataFrame) -> DataFrame:
+def match_requests(
+    requests: DataFrame, names: DataFrame, counts: DataFrame, term_lengths: list[int] | None = None
+) -> DataFrame:
     """``request_id``, ``top_n`` and the matched code (null without a match)."""
     asked = requests.select("request_id", "top_n", request_text("query").alias("term"))
     by_code = code_index(names, counts).withColumnRenamed("stock_code", "code_hit")
-    by_name = substring_index(names, counts).withColumnRenamed("stock_code", "name_hit")
+    by_name = substring_index(names, counts, term_lengths).withColumnRenamed("stock_code", "name_hit")
     return (
         asked.join(by_code, "term", "left")
         .join(by_name, "term", "left")
@@ -90,12 +108,16 @@ def match_requests(requests: DataFrame, names: DataFrame, counts: DataFrame) ->
 
 
 def recommend_for_requests(
-    requests: DataFrame, names: DataFrame, counts: DataFrame, recs: DataFrame
+    requests: DataFrame,
+    names: DataFrame,
+    counts: DataFrame,
+    recs: DataFrame,
+    term_lengths: list[int] | None = None,
 ) -> DataFrame:
     """One row per suggestion (rank as in ``recs``, up to the request's
     ``top_n``, default 5); a request without match or suggestion gets one
     row with rank 0 and null suggestion columns."""
-    matched = match_requests(requests, names, counts)
+    matched = match_requests(requests, names, counts, term_lengths)
     r = recs.select(
         F.col("antecedent_code").alias("matched_code"),
         "rank",

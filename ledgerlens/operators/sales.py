@@ -194,3 +194,13 @@ def approx_monthly_customers(invoices: DataFrame, rsd: float = 0.01) -> DataFram
         F.count(F.lit(1)).alias("orders"),
         F.approx_count_distinct("customer_id", rsd=rsd).cast("double").alias("customers_est"),
     )
+
+
+def monthly_cancellations(lines: DataFrame) -> DataFrame:
+    """Cancelling invoices, cancelled units and cancelled value per month of
+    the cancelled lines, to read next to the gross sales trend."""
+    return cancelled_lines(lines).groupBy(F.col("year_month").alias("month")).agg(
+        F.count_distinct("invoice_no").alias("cancelled_invoices"),
+        F.coalesce(F.sum(F.abs("quantity")), F.lit(0)).cast("bigint").alias("cancelled_units"),
+        money_sum("line_value").alias("cancelled_value"),
+    )

@@ -62,9 +62,18 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def rejected_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    legacy, current = read_ledger_tables(spark, data_dir)
+    return cleaning.rejected_line_summary(cleaning.rejected_lines(legacy, current))
+
+
 # ---------------------------------------------------------------- sales
 
 
+def monthly_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.monthly_cancellations(_ledger(spark, data_dir).lines)
+
+
 def invoice_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ledger(spark, data_dir).invoices
 
@@ -191,7 +200,10 @@ def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _ledger(spark, data_dir)
     b = _Baskets(data)
-    return lookup.recommend_for_requests(data.table("recommend_requests"), b.names, b.counts, b.recommendations())
+    requests = data.table("recommend_requests")
+    return lookup.recommend_for_requests(
+        requests, b.names, b.counts, b.recommendations(), term_lengths=lookup.term_lengths(requests)
+    )
 
 
 # ---------------------------------------------------------------- customers
@@ -262,16 +274,27 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _Risk:
-    """Events, history, features and split of one ledger."""
+    """Events, history, features and split of one ledger.
+
+    The order events are cached: the history windows, the split, the
+    medians and the model all read them, and each would otherwise repeat the
+    cleaning and rollup of the whole ledger.
+    """
 
     def __init__(self, data: LedgerData):
-        self.events = rk.order_events(data.lines)
+        self.events = rk.order_events(data.lines).persist()
         self.history = rk.customer_order_history(self.events)
         self.features = rk.risk_features(self.events, self.history)
         self.split = rk.time_split(self.events)
+        self._labelled = None
+
+    def labelled(self) -> DataFrame:
+        if self._labelled is None:
+            self._labelled = self.features.join(self.split.select("invoice_no", "split"), "invoice_no").persist()
+        return self._labelled
 
     def part(self, name: str) -> DataFrame:
-        return self.features.join(self.split.filter(F.col("split") == name).select("invoice_no"), "invoice_no")
+        return self.labelled().filter(F.col("split") == name).drop("split", "position")
 
 
 def order_events(spark: SparkSession, data_dir: str) -> DataFrame:

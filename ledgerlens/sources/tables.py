@@ -19,7 +19,14 @@ def write_table(
     fmt: str = "parquet",
     partition_by: Iterable[str] | None = None,
 ) -> str:
-    """Write ``df`` to ``path`` (overwriting) and return the path."""
+    """Write ``df`` to ``path`` (overwriting) and return the path.
+
+    A partitioned write is first rebalanced on the partition columns: AQE
+    splits a large partition value into several tasks and packs small ones,
+    so each folder gets a few right-sized files instead of one per task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
