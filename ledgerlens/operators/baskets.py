@@ -42,8 +42,10 @@ def eligible_baskets(sales: DataFrame, item: str = "stock_code", min_items: int
         .agg(F.count(F.lit(1)).alias("n_items"))
         .filter(F.col("n_items").between(min_items, max_items))
     )
+    # An inner join, not a semi join: Catalyst would push a semi join below
+    # the distinct and clean the ledger a second time for it.
     return (
-        pairs.join(sizes, "invoice_no", "left_semi")
+        pairs.join(sizes.select("invoice_no"), "invoice_no")
         .groupBy("invoice_no")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .select("invoice_no", "items", F.size("items").cast("int").alias("n_items"))
