@@ -54,11 +54,16 @@ def reference_query(name: str) -> str:
     """Self-contained DuckDB query for the result ``name``."""
     present = [r for r in SHARED_RELATIONS if (_SQL_DIR / f"{r}.sql").exists()]
     if name in present:
-        upto = present[: present.index(name) + 1]
-        body = f"SELECT * FROM {name}"
-    else:
-        upto = present
-        body = sql_text(name)
+        return _with_relations(present[: present.index(name) + 1], f"SELECT * FROM {name}")
+    return _with_relations(present, sql_text(name))
+
+
+def with_shared_relations(body: str) -> str:
+    """Self-contained DuckDB query for a body that uses the shared relations."""
+    return _with_relations([r for r in SHARED_RELATIONS if (_SQL_DIR / f"{r}.sql").exists()], body)
+
+
+def _with_relations(upto: list[str], body: str) -> str:
     ctes = ",\n".join(f"{r} AS (\n{_strip_comments(sql_text(r))}\n)" for r in upto)
     body = _strip_comments(body).lstrip()
     if body.upper().startswith("WITH "):
