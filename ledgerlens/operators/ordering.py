@@ -7,7 +7,8 @@ earlier buckets, taken from a table with one row per bucket.
 
 Bucket boundaries are full sort keys picked from a small sample (its size
 depends on the bucket count, not on the data), fixed once on the driver and
-applied as literals. Every use of the bucket column therefore sees the same
+applied as literals; a row finds its bucket by binary search over them.
+Every use of the bucket column therefore sees the same
 assignment, even if an upstream shuffle returns rows in another order on a
 retry. Because the order is total (unique keys), no bucket can hold more
 than about its share of rows. The answer is exact; boundaries affect only
@@ -63,16 +64,21 @@ def range_buckets(df: DataFrame, keys: list[tuple[str, bool]], n_buckets: int) -
         if not cuts or cuts[-1] != b:
             cuts.append(b)
     key_struct = F.struct(*[s.alias(k) for s, k in zip(sortable, names)])
-    bucket = F.lit(0)
-    for b in cuts:
-        lit = F.struct(
-            *[
-                (F.lit(v) if v is not None else F.lit(None)).cast(types[k]).alias(k)
-                for v, (k, _) in zip(b, keys)
-            ]
-        )
-        bucket = bucket + F.when(key_struct > lit, F.lit(1)).otherwise(F.lit(0))
-    return bucket
+    cut_structs = [
+        F.struct(*[(F.lit(v) if v is not None else F.lit(None)).cast(types[k]).alias(k) for v, (k, _) in zip(b, keys)])
+        for b in cuts
+    ]
+
+    def search(lo: int, hi: int) -> Column:
+        # The bucket is the number of cuts below the key; the cuts are
+        # sorted, so halving the range of candidate buckets finds it in
+        # log2(n_buckets) comparisons per row.
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(key_struct > cut_structs[mid - 1], search(mid, hi)).otherwise(search(lo, mid - 1))
+
+    return search(0, len(cuts))
 
 
 def running_totals(

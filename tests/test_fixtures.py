@@ -225,3 +225,24 @@ def test_exact_median_interpolates(spark):
     )
     got = {r["feature"]: r["median"] for r in exact_medians(long, "feature", "value", n_buckets=3).collect()}
     assert got == {"f": 2.5, "g": 7.0}
+
+
+def test_running_totals_match_a_plain_sort_for_any_bucket_count(spark):
+    """Positions and running sums over a composite order with repeated first
+    keys, a null key and a descending numeric key, against Python's sort."""
+    from ledgerlens.operators.ordering import running_totals
+
+    rows = [(i % 7 if i % 11 else None, f"k{i:03d}", float(i % 5)) for i in range(120)]
+    df = spark.createDataFrame(rows, "a int, b string, v double")
+    expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1]))
+    want = {}
+    total = 0.0
+    for pos, r in enumerate(expected, start=1):
+        total += r[2]
+        want[r[1]] = (pos, total)
+    for buckets in (1, 2, 5, 16, 37):
+        got = running_totals(df, ["a", "b"], {"cum": F.col("v")}, n_buckets=buckets).collect()
+        assert {r["b"]: (r["position"], r["cum"]) for r in got} == want, buckets
+    desc = sorted(rows, key=lambda r: (-r[2], r[1]))
+    got = running_totals(df, [("v", False), "b"], n_buckets=9).collect()
+    assert {r["b"]: r["position"] for r in got} == {r[1]: i for i, r in enumerate(desc, start=1)}
