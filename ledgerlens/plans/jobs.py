@@ -225,6 +225,11 @@ def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.cohort_counts(ch.cohort_assignments(_ledger(spark, data_dir).invoices))
 
 
+def repeat_customer_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's buying customers who bought in an earlier month."""
+    return ch.repeat_customer_trend(ch.cohort_assignments(_ledger(spark, data_dir).invoices))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.cohort_retention(cohort_counts(spark, data_dir))
 
