@@ -24,7 +24,7 @@ from ledgerlens.operators.kmeans import assign_clusters, fit_kmeans
 from ledgerlens.operators.silhouette import silhouette_scores
 from ledgerlens.sources.models import save_model
 from ledgerlens.plans.ledger import LedgerData
-from ledgerlens.plans.workspace import new_run_dir
+from ledgerlens.plans.workspace import new_run_dir, stored
 from ledgerlens.sources.ledger import ingest_ledgers as _ingest, read_ledger_tables
 from ledgerlens.sources.tables import write_table
 from ledgerlens.streaming.extracts import merge_late_extracts as _merge_extracts
@@ -144,11 +144,12 @@ def top_cancelled_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _Baskets:
-    """Basket relations of one ledger, built lazily and shared."""
+    """Basket relations of one ledger, shared. The eligible baskets are
+    written once: item counts, the basket total and pair counts all read them."""
 
     def __init__(self, data: LedgerData, min_count: int = 20):
         self.data = data
-        self.baskets = bk.eligible_baskets(data.sales)
+        self.baskets = stored(bk.eligible_baskets(data.sales), "eligible-baskets")
         self.counts = bk.item_counts(self.baskets)
         self.pairs = bk.pair_counts(self.baskets, min_count=min_count, prune=True, counts=self.counts)
         self.metrics = bk.pair_metrics(self.pairs, self.counts)
@@ -241,13 +242,12 @@ def cohort_retention_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def k_selection(spark: SparkSession, data_dir: str, ks=range(2, 8), n_init: int = 20) -> DataFrame:
     """Inertia and silhouette of the best of ``n_init`` k-means starts per k."""
     z = rf.rfm_standardized(rf.rfm_features(_ledger(spark, data_dir).invoices))
-    points = z.select("customer_id", F.array(*rf.Z_COLUMNS).alias("features")).persist()
+    points = stored(z.select("customer_id", F.array(*rf.Z_COLUMNS).alias("features")), "rfm-points")
     models = fit_kmeans(points, list(ks), n_init=n_init)
     labelled = points
     for k, m in models.items():
         labelled = assign_clusters(labelled, m.centers).withColumnRenamed("cluster", f"k{k}")
     scores = {r["labels"]: r["silhouette"] for r in silhouette_scores(labelled, [f"k{k}" for k in models]).collect()}
-    points.unpersist()
     rows = [(k, float(m.inertia), float(scores.get(f"k{k}", 0.0))) for k, m in sorted(models.items())]
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
 
@@ -281,13 +281,14 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 class _Risk:
     """Events, history, features and split of one ledger.
 
-    The order events are cached: the history windows, the split, the
+    The order events are written once: the history windows, the split, the
     medians and the model all read them, and each would otherwise repeat the
-    cleaning and rollup of the whole ledger.
+    cleaning and rollup of the whole ledger. The labelled table (features
+    with their split) is written too; training, scoring and evaluation read it.
     """
 
     def __init__(self, data: LedgerData):
-        self.events = rk.order_events(data.lines).persist()
+        self.events = stored(rk.order_events(data.lines), "order-events")
         self.history = rk.customer_order_history(self.events)
         self.features = rk.risk_features(self.events, self.history)
         self.split = rk.time_split(self.events)
@@ -295,7 +296,8 @@ class _Risk:
 
     def labelled(self) -> DataFrame:
         if self._labelled is None:
-            self._labelled = self.features.join(self.split.select("invoice_no", "split"), "invoice_no").persist()
+            labelled = self.features.join(self.split.select("invoice_no", "split"), "invoice_no")
+            self._labelled = stored(labelled, "model-table")
         return self._labelled
 
     def part(self, name: str) -> DataFrame:
@@ -317,7 +319,9 @@ def risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rk.time_split(rk.order_events(_ledger(spark, data_dir).lines))
+    """Train/test split by time; the events are written first, as the split
+    counts, samples and windows over them."""
+    return rk.time_split(stored(rk.order_events(_ledger(spark, data_dir).lines), "order-events"))
 
 
 def feature_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,19 @@
 
 ``LedgerData`` reads the extracts of a data folder once and derives the
 relations the analyses share: valid lines, sales lines and the sales-invoice
-rollup. Each is a lazy DataFrame; ``persist()`` caches the two that many
-analyses reuse when a job runs several of them.
+rollup. Each is a lazy DataFrame; ``store()`` writes the two that many
+analyses reuse when a job runs several of them, and reads them back.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.cleaning import clean_lines
 from ledgerlens.operators.sales import invoice_rollup, sales_lines
+from ledgerlens.plans.workspace import stored
 from ledgerlens.sources.ledger import read_ledger_tables
 
 
@@ -48,17 +48,13 @@ class LedgerData:
             self._invoices = invoice_rollup(self.sales)
         return self._invoices
 
-    def persist(self) -> "LedgerData":
-        """Cache valid lines and invoices (memory, spilling to disk)."""
-        self._lines = self.lines.persist(StorageLevel.MEMORY_AND_DISK)
-        self._invoices = invoice_rollup(sales_lines(self._lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    def store(self) -> "LedgerData":
+        """Write valid lines and invoices under the shared folder and read
+        them back, so the analyses that follow share one cleaning pass."""
+        self._lines = stored(self.lines, "valid-lines")
+        self._invoices = stored(invoice_rollup(sales_lines(self._lines)), "invoices")
         return self
 
-    def unpersist(self) -> None:
-        for df in (self._lines, self._invoices):
-            if df is not None:
-                df.unpersist()
-
     def table(self, name: str) -> DataFrame:
         """Another Parquet table of the same data folder, e.g. the requests."""
         if self.data_dir is None:

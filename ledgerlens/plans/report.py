@@ -26,6 +26,7 @@ from ledgerlens.operators import risk as rk
 from ledgerlens.operators.kmeans import assign_clusters, fit_kmeans
 from ledgerlens.operators.silhouette import silhouette_scores
 from ledgerlens.plans.ledger import LedgerData
+from ledgerlens.plans.workspace import stored
 from ledgerlens.sources.models import save_model
 from ledgerlens.sources.tables import read_table, write_table
 
@@ -64,7 +65,7 @@ class ReportTables:
     def build(self, model_dir: str | None = None) -> dict[str, DataFrame]:
         """All result tables (lazy, except the fitted models)."""
         cfg = self.config
-        data = self.data.persist()
+        data = self.data.store()
         lines, invoices, sales_ = data.lines, data.invoices, data.sales
         t: dict[str, DataFrame] = {}
         t["cleaning_audit"] = cleaning.cleaning_audit(data.legacy, data.current)
@@ -82,7 +83,7 @@ class ReportTables:
         t["product_cancellations"] = cancels
         t["top_cancelled_products"] = pr.top_cancelled_products(cancels, cfg.cancel_min_quantity)
         names = pr.product_names(sales_)
-        baskets = bk.eligible_baskets(sales_)
+        baskets = stored(bk.eligible_baskets(sales_), "eligible-baskets")
         counts = bk.item_counts(baskets)
         pairs = bk.pair_counts(baskets, cfg.basket_min_count, prune=True, counts=counts)
         metrics = bk.pair_metrics(pairs, counts)
@@ -111,7 +112,7 @@ class ReportTables:
         cfg = self.config
         spark = rfm.sparkSession
         z = rf.rfm_standardized(rfm)
-        points = z.select("customer_id", F.array(*rf.Z_COLUMNS).alias("features"))
+        points = stored(z.select("customer_id", F.array(*rf.Z_COLUMNS).alias("features")), "rfm-points")
         models = fit_kmeans(points, list(cfg.ks), n_init=cfg.k_selection_starts)
         labelled = points
         for k, m in models.items():
@@ -122,9 +123,9 @@ class ReportTables:
 
     def _risk(self, lines: DataFrame, model_dir: str | None) -> dict[str, DataFrame]:
         cfg = self.config
-        events = rk.order_events(lines)
+        events = stored(rk.order_events(lines), "order-events")
         history = rk.customer_order_history(events)
-        features = rk.risk_features(events, history).persist()
+        features = stored(rk.risk_features(events, history), "model-table")
         split = rk.time_split(events, cfg.train_fraction)
         train = features.join(split.filter(F.col("split") == "train").select("invoice_no"), "invoice_no")
         test = features.join(split.filter(F.col("split") == "test").select("invoice_no"), "invoice_no")

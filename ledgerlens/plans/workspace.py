@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _RUNS = "ledgerlens-runs"
 
@@ -42,6 +42,20 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{_RUNS}/{label}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a table in a fresh run folder and read it back.
+
+    Used for relations that a job reads several times (eligible baskets,
+    order events, the labelled model table): later passes read the
+    written files instead of repeating the cleaning of the whole ledger, and
+    the lineage is cut, so a lost executor costs a re-read, not a rebuild.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable (reliable checkpoints)."""
     shared_root(spark)
