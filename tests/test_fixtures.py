@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,6 +205,32 @@ def test_euclidean_silhouette(spark):
     assert math.isclose(got["silhouette"], 0.653734, abs_tol=1e-6)
 
 
+def _brute_silhouette(x, lab):
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+    scores = []
+    for i in range(len(x)):
+        own = lab == lab[i]
+        if own.sum() <= 1:
+            scores.append(0.0)
+            continue
+        a = d[i, own].sum() / (own.sum() - 1)
+        b = min(d[i, lab == c].mean() for c in set(lab.tolist()) if c != lab[i])
+        scores.append((b - a) / max(a, b))
+    return float(np.mean(scores))
+
+
+def test_silhouette_over_several_passes_scores_every_point(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(41, 3))
+    labels = {"k2": (x[:, 0] > 0).astype(int), "k3": np.digitize(x[:, 1], [-0.5, 0.5])}
+    rows = [(f"c{i}", x[i].tolist(), int(labels["k2"][i]), int(labels["k3"][i])) for i in range(len(x))]
+    pts = spark.createDataFrame(rows, "customer_id string, features array<double>, k2 int, k3 int")
+    got = {r["labels"]: r for r in silhouette_scores(pts, ["k2", "k3"], anchors_per_pass=7).collect()}
+    for c in ("k2", "k3"):
+        assert got[c]["anchors"] == 41
+        assert math.isclose(got[c]["silhouette"], _brute_silhouette(x, labels[c]), abs_tol=1e-9)
+
+
 def test_ranking_metrics(spark):
     scored = spark.createDataFrame(
         [(0.1, 0, 0), (0.4, 0, 0), (0.35, 1, 0), (0.8, 1, 1)], "probability double, is_cancelled int, predicted int"
