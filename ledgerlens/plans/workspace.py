@@ -3,8 +3,8 @@
 Written tables (checkpoints, result tables, streaming sinks and progress)
 go under the shared folder that the cluster names in ``spark.checkpoint.dir``.
 Each run takes a fresh sub-folder, so nothing ever has to be cleared and two
-runs never see each other's files. Only when the setting is absent (a local
-session) does the library pick a temporary folder and register it.
+runs never see each other's files. Only a local session without the setting
+gets a temporary folder; a cluster session without it is an error.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ _RUNS = "ledgerlens-runs"
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none, a local temporary folder is created and made
-    the session's checkpoint folder, as a local test session needs.
+    When the session has none and runs in local mode, a temporary folder is
+    created and made the session's checkpoint folder, as a local test
+    session needs. On a cluster the setting is required: a machine-local
+    folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -32,6 +34,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder (e.g. on HDFS or object storage)")
     root = tempfile.mkdtemp(prefix="ledgerlens-")
     sc.setCheckpointDir(root)
     return root

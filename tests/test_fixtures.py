@@ -273,3 +273,14 @@ def test_running_totals_match_a_plain_sort_for_any_bucket_count(spark):
     desc = sorted(rows, key=lambda r: (-r[2], r[1]))
     got = running_totals(df, [("v", False), "b"], n_buckets=9).collect()
     assert {r["b"]: r["position"] for r in got} == {r[1]: i for i, r in enumerate(desc, start=1)}
+
+
+def test_stored_tables_round_trip_under_the_shared_folder(spark):
+    from ledgerlens.plans.workspace import shared_root, stored
+
+    df = spark.createDataFrame([(1, "a"), (2, None), (2, None)], "k int, v string")
+    first, second = stored(df, "round-trip"), stored(df, "round-trip")
+    assert sorted(first.collect()) == sorted(df.collect())
+    paths = [f.inputFiles()[0] for f in (first, second)]
+    assert all(shared_root(spark) in p for p in paths)
+    assert paths[0].rsplit("/", 1)[0] != paths[1].rsplit("/", 1)[0]
