@@ -275,6 +275,14 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-month moves of customers between the RFM segments; the
+    invoices are written once, as the fit and the snapshots both read them."""
+    data = _ledger(spark, data_dir)
+    invoices = stored(data.invoices, "invoices")
+    return rf.segment_transitions(invoices, data.table("segment_names"))
+
+
 # ---------------------------------------------------------------- risk model
 
 

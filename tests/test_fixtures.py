@@ -284,3 +284,51 @@ def test_stored_tables_round_trip_under_the_shared_folder(spark):
     paths = [f.inputFiles()[0] for f in (first, second)]
     assert all(shared_root(spark) in p for p in paths)
     assert paths[0].rsplit("/", 1)[0] != paths[1].rsplit("/", 1)[0]
+
+
+def _invoices(spark, rows):
+    return spark.createDataFrame(
+        [(f"i{n}", c, dt.datetime.fromisoformat(t), v) for n, (c, t, v) in enumerate(rows)],
+        "invoice_no string, customer_id string, invoice_ts timestamp_ntz, revenue double",
+    )
+
+
+def test_month_end_rfm_matches_a_brute_force_replay(spark):
+    rows = [
+        ("a", "2010-11-30 23:59:00", 10.0),
+        ("a", "2011-01-02 08:00:00", 5.0),
+        ("a", "2011-01-20 08:00:00", 1.5),
+        ("b", "2010-12-31 12:00:00", 7.0),
+        ("c", "2011-02-01 00:00:00", 2.0),
+    ]
+    got = {(r["customer_id"], r["month"]): r for r in rfm.monthly_rfm(_invoices(spark, rows)).collect()}
+    months = ["2010-11", "2010-12", "2011-01", "2011-02"]
+    expected = {}
+    for cust in "abc":
+        mine = [(dt.datetime.fromisoformat(t), v) for c, t, v in rows if c == cust]
+        for i, m in enumerate(months):
+            end = dt.datetime.fromisoformat((months[i + 1] if i + 1 < len(months) else "2011-03") + "-01")
+            seen = [(t, v) for t, v in mine if t < end]
+            if seen:
+                last = max(t for t, _ in seen)
+                expected[(cust, m)] = ((end - last).days, len(seen), sum(v for _, v in seen))
+    assert set(got) == set(expected)
+    for key, (recency, frequency, monetary) in expected.items():
+        r = got[key]
+        assert (r["recency"], r["frequency"]) == (recency, frequency) and math.isclose(r["monetary"], monetary)
+
+
+def test_segment_transitions_account_for_every_customer_each_month(spark):
+    rows = [(f"c{i}", f"2011-0{1 + i % 3}-1{i % 9} 10:00:00", float(5 + 17 * i % 23)) for i in range(30)]
+    rows += [(f"c{i}", "2011-04-02 09:00:00", 40.0) for i in range(0, 30, 4)]
+    invoices = _invoices(spark, rows)
+    names = spark.createDataFrame([(n, f"s{n}") for n in range(1, 5)], "segment_rank int, segment string")
+    got = rfm.segment_transitions(invoices, names, k=3, n_init=3).collect()
+    per_month, new = {}, {}
+    for r in got:
+        per_month[r["month"]] = per_month.get(r["month"], 0) + r["customers"]
+        if r["from_segment"] is None:
+            new[r["month"]] = new.get(r["month"], 0) + r["customers"]
+    assert per_month == {"2011-01": 10, "2011-02": 20, "2011-03": 30, "2011-04": 30}
+    assert new == {"2011-01": 10, "2011-02": 10, "2011-03": 10}
+    assert all(r["to_segment"] in {"s1", "s2", "s3"} for r in got)
