@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import baskets as bk
-from ledgerlens.operators import cleaning, cohorts, products, risk, sales
+from ledgerlens.operators import cleaning, cohorts, products, rfm, risk, sales
 from ledgerlens.plans import jobs
 from ledgerlens.plans.ledger import LedgerData
 
@@ -111,6 +111,16 @@ def test_plans_stay_in_the_jvm_and_avoid_single_partition_windows(spark, data_di
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "MapInPandas" not in plan
 
 
+def test_month_end_snapshots_gather_only_a_pre_aggregated_scalar(spark, data_dirs):
+    # The ledger's last month is a global max: one partial row per task
+    # reaches the single partition; the per-customer windows stay partitioned.
+    lines = _plan(rfm.monthly_rfm(_data(spark, data_dirs).invoices)).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            assert "HashAggregate(keys=[]" in lines[i + 1] and "partial_max" in lines[i + 1]
+    assert "PythonUDF" not in "\n".join(lines) and "MapInPandas" not in "\n".join(lines)
+
+
 def test_scans_read_only_needed_columns(spark, data_dirs):
     plan = _plan(jobs.monthly_trend(spark, data_dirs["sf0.001"]))
     assert "loaded_at" not in plan and "source_file" not in plan
