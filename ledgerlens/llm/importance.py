@@ -91,15 +91,15 @@ def _usual_share(wanted: np.ndarray, every: np.ndarray) -> float:
 def importance_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The log importance weight of every document.
 
-    Returns all columns of ``docs`` with ``good`` (the label, or null) and
-    ``log_weight``, a mean per word. ``labels`` has ``doc_id`` and the boolean
+    Returns ``doc_id``, ``text``, the whole row of ``docs`` as ``row``, ``good``
+    (the label, or null) and ``log_weight``, a mean per word. ``labels`` has ``doc_id`` and the boolean
     ``good``; of several labels of a document, false wins. A document's own
     words are left out of both models when it is weighed, so labelled and
     unlabelled texts are judged alike. A null text, or one without words, weighs 0.
     """
     labels = stored(labels.where("doc_id is not null and good is not null").groupBy("doc_id").agg(F.min("good").alias("good")), "labels")
-    texts = docs.select([c for c in docs.columns if c.lower() not in ("good", "log_weight")])
-    marked = join_checked(texts, labels, ["doc_id"], "left").select(*texts.columns, "good")
+    texts = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    marked = join_checked(texts, labels, ["doc_id"], "left").select("doc_id", "text", "row", "good")
     wanted, every = _models(marked)
     share = _usual_share(wanted, every)
 
@@ -163,4 +163,4 @@ def importance_sample(docs: DataFrame, labels: DataFrame, seed: int = 17) -> Dat
     cut = _cut(keys)
     k = keys.where(F.col("log_weight") >= cut).count() if cut is not None else 0
     chosen = weighed.where(F.col("key") >= _kth_largest(keys, k)) if k else weighed
-    return chosen.drop("key", "good")
+    return chosen.select(*[F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "log_weight"], "log_weight")

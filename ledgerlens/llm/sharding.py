@@ -7,7 +7,7 @@ source in its overall share.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.shared import ranked
@@ -15,25 +15,20 @@ from ledgerlens.llm.shared import ranked
 SHARDS = 24
 
 
-def shuffle_key(seed: int):
-    """A seeded hash of a row's doc_id, and the same as a number from 0 to 1."""
-    key = F.xxhash64(F.lit(seed), "doc_id")
-    return key, (F.shiftrightunsigned(key, 11)) / float(1 << 53)
+def shuffle_place(seed: int) -> Column:
+    """A number from 0 to 1 by a seeded hash of the row's doc_id."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)
 
 
 def interleaved_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 11) -> DataFrame:
     """Give every row a shard and a slot in it.
 
     ``docs`` needs ``doc_id`` and ``source``; its other columns are carried
-    along, but for any named like the two results or the helper columns
-    ``shuffle_place``, ``source_rank`` and ``share``. Row counts of shards are
+    along, but ``shard`` and ``slot`` replace columns of those names. Row counts of shards are
     at most one apart, and slots run from 0 without gaps. A null source is a
     source of its own. Equal doc_ids are ordered arbitrarily next to each other.
     """
-    made = ("shard", "slot", "shuffle_place", "source_rank", "share", "position", "strip")
-    kept = [c for c in docs.columns if c.lower() not in made]
-    place = shuffle_key(seed)[1]
-    rows = docs.select(kept).withColumn("shuffle_place", place)
+    rows = docs.select("doc_id", "source", F.struct("*").alias("row"), shuffle_place(seed).alias("shuffle_place"))
     rows = ranked(rows, ["source"], ["shuffle_place", "doc_id"], F.col("shuffle_place"), "source_rank")
     sizes = docs.groupBy("source").agg(F.count("*").alias("in_source")).withColumnRenamed("source", "of_source")
     rows = rows.join(sizes, F.col("source").eqNullSafe(F.col("of_source")))
@@ -44,5 +39,5 @@ def interleaved_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 11) ->
     return (
         rows.withColumn("shard", F.expr(f"cast(position * {shards} div {max(total, 1)} as int)"))
         .withColumn("slot", F.col("position") - start)
-        .select(*kept, "shard", "slot")
+        .select(*[F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")], "shard", "slot")
     )
