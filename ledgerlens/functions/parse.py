@@ -15,7 +15,7 @@ from ledgerlens.functions.text import strip_ws
 # Accepted shapes, after stripping white space where the field allows it.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -55,15 +55,15 @@ def parse_timestamp(col: Column | str) -> Column:
 def customer_id_from_number(col: Column | str) -> Column:
     """Customer number stored as a float (``1234567.0``) to its integer digits."""
     c = nan_to_null(_c(col))
-    return c.cast("bigint").cast("string")
+    return c.try_cast("decimal(38,0)").cast("string")
 
 
 def customer_id_from_text(col: Column | str) -> Column:
     """Customer number stored as text.
 
     A number in integer or float form, possibly padded, becomes its integer
-    digits; any other text is kept, stripped; null stays null.
+    digits, however many; any other text is kept, stripped; null stays null.
     """
     s = strip_ws(_c(col))
-    as_int = s.try_cast("decimal(38,6)").cast("bigint").cast("string")
-    return F.when(s.rlike(DECIMAL_PATTERN), as_int).otherwise(s)
+    digits = F.regexp_replace(s, r"^\+|\.[0-9]+$", "")
+    return F.when(s.rlike(DECIMAL_PATTERN), F.regexp_replace(digits, r"^(-?)0+(?=[0-9])", "$1")).otherwise(s)

@@ -84,20 +84,7 @@ UNIFIED_SCHEMA = T.StructType(
     ]
 )
 
-# Declared schemas of the two extracts as they are stored.
-LEGACY_SCHEMA = T.StructType(
-    [
-        T.StructField("invoice_no", T.StringType()),
-        T.StructField("stock_code", T.StringType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("quantity", T.LongType()),
-        T.StructField("invoice_date", T.TimestampNTZType()),
-        T.StructField("unit_price", T.DoubleType()),
-        T.StructField("customer_id", T.DoubleType()),
-        T.StructField("country", T.StringType()),
-    ]
-)
-
+# Declared schema of the current extract as its files arrive.
 CURRENT_SCHEMA = T.StructType(
     [
         T.StructField("invoice", T.StringType()),
@@ -214,9 +201,15 @@ def read_extract(spark: SparkSession, path: str, fmt: str = "parquet", schema: T
 
 
 def read_ledger_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The older and the current extract stored as Parquet tables in ``data_dir``."""
-    legacy = spark.read.schema(LEGACY_SCHEMA).parquet(f"{data_dir}/legacy_lines.parquet")
-    current = spark.read.schema(CURRENT_SCHEMA).parquet(f"{data_dir}/invoice_lines.parquet")
+    """The older and the current extract stored as Parquet tables in ``data_dir``.
+
+    Each is read with the headers and types of its own files. Fails, naming
+    them, if ledger columns are missing under every known spelling.
+    """
+    legacy = read_extract(spark, f"{data_dir}/legacy_lines.parquet")
+    current = read_extract(spark, f"{data_dir}/invoice_lines.parquet")
+    for extract in (legacy, current):
+        align_extract(extract)
     return legacy, current
 
 
