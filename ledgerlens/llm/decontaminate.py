@@ -22,12 +22,14 @@ from ledgerlens.llm.hashing import LOWER_CODE, Words, runs_of, slices, text_byte
 #: Words in a passage, and from one passage's start to the next.
 PASSAGE, STEP = 64, 32
 #: Size of the latent space.
-DIMENSIONS = 256
+DIMENSIONS = 128
 #: Documents that the latent space is fitted on; word counts and the search cover all of them.
 SAMPLE_DOCS = 20_000
+#: A word in a larger share of all passages says nothing about them and is left out of the vectors.
+COMMON_WORD = 0.2
 #: Items searched in one pass over the documents.
 ITEM_BLOCK = 2_000
-LEAST_COSINE = 0.4
+LEAST_COSINE = 0.3
 #: Shares of an item's words, and of its last quarter, that must occur in order.
 LEAST_COMMON, LEAST_ENDING = 0.65, 0.5
 LEAST_WORDS = 8
@@ -151,12 +153,17 @@ def _search(docs: DataFrame, ids: list, texts: list[str]) -> DataFrame:
     own = [words.codes[a:b].tolist() for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
     terms = np.unique(words.codes)
     weights = _rarity(docs, terms)
+    telling = weights > -np.log(COMMON_WORD)
+    if telling.any():
+        terms, weights = terms[telling], weights[telling]
     items = np.zeros((len(own), len(terms)), dtype=np.float32)
     for i, codes in enumerate(own):
-        np.add.at(items[i], np.searchsorted(terms, np.array(codes, dtype=np.uint64)), 1)
+        found = np.isin(terms, np.array(codes, dtype=np.uint64))
+        items[i, found] = [codes.count(int(term)) for term in terms[found]]
     items *= weights
     basis = _basis(docs, terms, weights, items)
     latent = _unit(items @ basis).T.copy()
+    vocabularies, longest = [set(codes) for codes in own], max(map(len, own))
     place = basis * weights[:, None]
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,9 +173,16 @@ def _search(docs: DataFrame, ids: list, texts: list[str]) -> DataFrame:
                 found = _Passages(words, terms)
                 rows, product = found.times(place)
                 near = _unit(product) @ latent
+                last, nearby = -1, set()
                 for row, item in zip(*(x.tolist() for x in np.nonzero(near >= LEAST_COSINE)), strict=True):
                     passage, codes = rows[row], own[item]
                     text = found.text[passage]
+                    if row != last:
+                        low = max(found.start[passage] - longest, words.bounds[text])
+                        nearby = set(words.codes[low : min(found.end[passage] + longest, words.bounds[text + 1])].tolist())
+                        last = row
+                    if len(vocabularies[item] - nearby) > (1 - LEAST_COMMON) * len(codes):
+                        continue
                     reach = max(len(codes) - STEP, 0)
                     low = max(found.start[passage] - reach, words.bounds[text])
                     around = words.codes[low : min(found.end[passage] + reach, words.bounds[text + 1])].tolist()
