@@ -62,7 +62,11 @@ def common_length(a: list[int], b: list[int]) -> int:
 
 
 class _Passages:
-    """The passages of a slice as sparse rows over the benchmark's words."""
+    """The passages of a slice as sparse rows over the benchmark's words.
+
+    Neighbouring passages share half of their words, so products are summed
+    once for each half.
+    """
 
     def __init__(self, words: Words, terms: np.ndarray) -> None:
         lengths = np.diff(words.bounds)
@@ -71,20 +75,32 @@ class _Passages:
         number = np.arange(len(self.text)) - np.repeat(np.cumsum(counts) - counts, counts)
         self.start = words.bounds[:-1][self.text] + number * STEP
         self.end = np.minimum(self.start + PASSAGE, words.bounds[1:][self.text])
+        self.last = np.append(self.text[1:] != self.text[:-1], True)[: len(self.text)]
         place = np.minimum(np.searchsorted(terms, words.codes), max(len(terms) - 1, 0))
-        known = np.flatnonzero(terms[place] == words.codes) if len(terms) else np.zeros(0, dtype=np.int64)
+        self.term_at = np.where(terms[place] == words.codes, place, len(terms)) if len(terms) else place
+        self.n_terms = len(terms)
+
+    def cells(self) -> tuple[np.ndarray, np.ndarray]:
+        """Passage and term of every benchmark word, passage by passage."""
+        known = np.flatnonzero(self.term_at < self.n_terms)
         first, last = np.searchsorted(known, self.start), np.searchsorted(known, self.end)
         size = last - first
-        self.row = np.repeat(np.arange(len(size)), size)
-        at = np.arange(len(self.row)) - np.repeat(np.cumsum(size) - size, size) + np.repeat(first, size)
-        self.term = place[known[at]]
-
-    def times(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows with words, and their products with a matrix."""
-        if not len(self.row):
-            return self.row, np.zeros((0, matrix.shape[1]), dtype=matrix.dtype)
-        heads = np.flatnonzero(np.concatenate(([True], self.row[1:] != self.row[:-1])))
-        return self.row[heads], np.add.reduceat(matrix[self.term], heads, axis=0)
+        row = np.repeat(np.arange(len(size)), size)
+        at = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size) + np.repeat(first, size)
+        return row, self.term_at[known[at]]
+
+    def times(self, matrix: np.ndarray) -> np.ndarray:
+        """The product of each passage with a matrix."""
+        starts = np.concatenate((self.start, self.start[self.last] + STEP))
+        ends = np.minimum(starts + STEP, np.concatenate((self.end, self.end[self.last])))
+        matrix = np.concatenate((matrix, np.zeros((1, matrix.shape[1]), dtype=matrix.dtype)))
+        halves = np.zeros((len(starts), matrix.shape[1]), dtype=matrix.dtype)
+        for k in range(STEP):
+            at = np.minimum(starts + k, len(self.term_at) - 1)
+            halves += matrix[np.where(starts + k < ends, self.term_at[at], self.n_terms)]
+        after = np.arange(1, len(self.text) + 1)
+        after[self.last] = np.arange(len(self.text), len(starts))
+        return halves[: len(self.text)] + halves[after]
 
 
 def _rarity(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
@@ -95,7 +111,8 @@ def _rarity(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
         for batch in batches:
             for _, words in _texts(batch.column("text")):
                 found = _Passages(words, terms)
-                cells = np.unique(found.row * len(terms) + found.term)
+                row, term = found.cells()
+                cells = np.unique(row * len(terms) + term)
                 total[:-1] += np.bincount(cells % len(terms), minlength=len(terms))
                 passages += len(found.text)
         total[-1] = passages
@@ -121,12 +138,12 @@ def _basis(docs: DataFrame, terms: np.ndarray, weights: np.ndarray, items: np.nd
         for batch in batches:
             for _, words in _texts(batch.column("text")):
                 found = _Passages(words, terms)
-                rows, product = found.times(probe)
-                order = np.argsort(found.term, kind="stable")
-                back = product[np.searchsorted(rows, found.row[order])]
-                heads = np.flatnonzero(np.concatenate(([True], np.diff(found.term[order]) > 0))) if len(order) else order
+                product = found.times(probe)
+                row, term = found.cells()
+                order = np.argsort(term, kind="stable")
+                heads = np.flatnonzero(np.concatenate(([True], np.diff(term[order]) > 0))) if len(order) else order
                 if len(heads):
-                    total[found.term[order][heads]] += np.add.reduceat(back, heads, axis=0)
+                    total[term[order][heads]] += np.add.reduceat(product[row[order]], heads, axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(terms))), pa.array(list(total), pa.list_(pa.float32()))], ["term", "sums"])
 
     share = min(1.0, SAMPLE_DOCS / max(docs.count(), 1))
@@ -171,16 +188,14 @@ def _search(docs: DataFrame, ids: list, texts: list[str]) -> DataFrame:
             best: dict[tuple[int, int], tuple[float, float]] = {}
             for shift, words in _texts(batch.column("text")):
                 found = _Passages(words, terms)
-                rows, product = found.times(place)
-                near = _unit(product) @ latent
+                near = _unit(found.times(place)) @ latent
                 last, nearby = -1, set()
-                for row, item in zip(*(x.tolist() for x in np.nonzero(near >= LEAST_COSINE)), strict=True):
-                    passage, codes = rows[row], own[item]
-                    text = found.text[passage]
-                    if row != last:
+                for passage, item in zip(*(x.tolist() for x in np.nonzero(near >= LEAST_COSINE)), strict=True):
+                    codes, text = own[item], found.text[passage]
+                    if passage != last:
                         low = max(found.start[passage] - longest, words.bounds[text])
                         nearby = set(words.codes[low : min(found.end[passage] + longest, words.bounds[text + 1])].tolist())
-                        last = row
+                        last = passage
                     if len(vocabularies[item] - nearby) > (1 - LEAST_COMMON) * len(codes):
                         continue
                     reach = max(len(codes) - STEP, 0)
@@ -190,7 +205,7 @@ def _search(docs: DataFrame, ids: list, texts: list[str]) -> DataFrame:
                     ending = codes[-(-len(codes) * 3 // 4) :]
                     if common >= LEAST_COMMON and common_length(ending, around) >= LEAST_ENDING * len(ending):
                         key = (int(text) + shift, item)
-                        best[key] = max(best.get(key, (0.0, 0.0)), (common, float(near[row, item])))
+                        best[key] = max(best.get(key, (0.0, 0.0)), (common, float(near[passage, item])))
             doc, item = (np.array([k[j] for k in best], dtype=np.int64) for j in (0, 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(doc)), pa.array([ids[i] for i in item], pa.int64()), *(pa.array([v[j] for v in best.values()], pa.float64()) for j in (0, 1))],
