@@ -54,8 +54,10 @@ def range_buckets(df: DataFrame, keys: list[tuple[str, bool]], n_buckets: int) -
     if n == 0:
         return F.lit(0)
     fraction = min(1.0, SAMPLE_PER_BUCKET * n_buckets / n)
-    sample = df.sample(fraction=fraction, seed=17).select(*[s.alias(k) for s, k in zip(sortable, names)]).collect()
-    ordered = sorted((tuple(r) for r in sample), key=lambda t: tuple((v is not None, v) for v in t))
+    # Each key comes as its value, to sort by, and as the text of the boundary.
+    both = [*[s.alias(f"v{i}") for i, s in enumerate(sortable)], *[s.cast("string").alias(f"t{i}") for i, s in enumerate(sortable)]]
+    sample = df.sample(fraction=fraction, seed=17).select(*both).collect()
+    ordered = [r[len(keys) :] for r in sorted(sample, key=lambda r: tuple((v is not None, v) for v in r[: len(keys)]))]
     if not ordered:
         return F.lit(0)
     cuts = []
@@ -63,22 +65,19 @@ def range_buckets(df: DataFrame, keys: list[tuple[str, bool]], n_buckets: int) -
         b = ordered[min(len(ordered) - 1, (i * len(ordered)) // n_buckets)]
         if not cuts or cuts[-1] != b:
             cuts.append(b)
-    key_struct = F.struct(*[s.alias(k) for s, k in zip(sortable, names)])
-    cut_structs = [
-        F.struct(*[(F.lit(v) if v is not None else F.lit(None)).cast(types[k]).alias(k) for v, (k, _) in zip(b, keys)])
-        for b in cuts
-    ]
 
-    def search(lo: int, hi: int) -> Column:
-        # The bucket is the number of cuts below the key; the cuts are
-        # sorted, so halving the range of candidate buckets finds it in
-        # log2(n_buckets) comparisons per row.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key_struct > cut_structs[mid - 1], search(mid, hi)).otherwise(search(lo, mid - 1))
-
-    return search(0, len(cuts))
+    def literal(text: str | None, kind: str) -> str:
+        return f"cast({'null' if text is None else f"cast(X'{text.encode().hex()}' as string)"} as {kind})"
+
+    # The optimizer folds the boundaries into one constant, so the plan
+    # doesn't grow with their number.
+    boundaries = F.expr("array(" + ", ".join(f"struct({', '.join(literal(t, types[k]) for t, k in zip(b, names))})" for b in cuts) + ")")
+    key_struct = F.struct(*[s.alias(f"col{i}") for i, s in enumerate(sortable, 1)])
+    # The bucket is the number of cuts below the key, found bit by bit from the highest.
+    bits = F.array(*[F.lit(1 << b) for b in reversed(range(len(cuts).bit_length()))])
+    return F.aggregate(
+        bits, F.lit(0), lambda below, bit: F.when(key_struct > F.get(boundaries, below + bit - 1), below + bit).otherwise(below)
+    )
 
 
 def running_totals(
@@ -132,7 +131,8 @@ def exact_medians(long: DataFrame, key: str, value: str, n_buckets: int | None =
     Values are first counted per distinct (key, value), then placed in one
     global order by (key, value) with running counts, so no task ever holds
     all values of a key. With an even count the two middle values are
-    averaged. Nulls are skipped; a key with no values is absent.
+    averaged. Nulls are skipped; a key with no values is absent. ``key`` names
+    a measure, so it has few distinct values and their totals are broadcast.
     """
     counted = long.filter(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
     ranked = running_totals(counted, [key, value], {"_cum": F.col("_c")}, n_buckets=n_buckets)
@@ -146,7 +146,7 @@ def exact_medians(long: DataFrame, key: str, value: str, n_buckets: int | None =
             "_start"
         ),
     )
-    located = ranked.join(starts, key).withColumns(
+    located = ranked.join(F.broadcast(starts), key).withColumns(
         {"_hi": F.col("_cum") - F.col("_start"), "_lo": F.col("_cum") - F.col("_start") - F.col("_c")}
     )
     # 1-based ranks of the middle values: (n+1)//2 and n//2 + 1.

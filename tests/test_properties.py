@@ -1,11 +1,13 @@
 """Invariants the results must satisfy, and properties of the plans."""
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import baskets as bk
 from ledgerlens.operators import cleaning, cohorts, products, rfm, risk, sales
+from ledgerlens.operators.ordering import running_totals
 from ledgerlens.plans import jobs
 from ledgerlens.plans.ledger import LedgerData
 
@@ -124,3 +126,14 @@ def test_month_end_snapshots_gather_only_a_pre_aggregated_scalar(spark, data_dir
 def test_scans_read_only_needed_columns(spark, data_dirs):
     plan = _plan(jobs.monthly_trend(spark, data_dirs["sf0.001"]))
     assert "loaded_at" not in plan and "source_file" not in plan
+
+
+def test_global_order_is_exact_for_any_number_of_buckets(spark):
+    # Made-up rows with ties, nulls and a quote in the keys.
+    name = F.when(F.col("id") % 9 > 0, F.concat(F.lit("o'\\"), F.col("id") % 50))
+    rows = spark.range(3000).select("id", (F.xxhash64("id") % 100 / 7).alias("x"), name.alias("name"))
+    expected = [r["id"] for r in rows.orderBy(F.desc("x"), "name", "id").collect()]
+    for buckets in (1, 8, 600):
+        placed = running_totals(rows, [("x", False), "name", "id"], {"total": F.col("id")}, n_buckets=buckets)
+        found = sorted((r["position"], r["id"], r["total"]) for r in placed.collect())
+        assert found == list(zip(range(1, 3001), expected, accumulate(expected), strict=True))
