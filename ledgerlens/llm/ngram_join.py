@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.hashing import mix, shingle_sets, slices, text_bytes, words_of
+from ledgerlens.llm.hashing import mix, shingle_sets, slices, text_bytes, windows_of, words_of
 from ledgerlens.llm.shared import connected_groups, join_checked
 from ledgerlens.plans.workspace import stored
 
@@ -51,15 +51,20 @@ def _lists(rows: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
 
 
 def _rarity(docs: DataFrame, size: int) -> np.ndarray:
-    """How many shingles of all documents fall into each of ``CELLS`` cells."""
+    """How many word windows of all documents fall into each of ``CELLS`` cells.
+
+    Windows that repeat in a text or span two neighbouring texts count too:
+    any fixed order of the shingles gives the same groups.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, dtype=np.int64)
         for batch in batches:
-            for own in _sets(batch, size):
-                total += np.bincount(_cell(own), minlength=CELLS) if len(own) > CELLS else 0
-                if len(own) <= CELLS:
-                    np.add.at(total, _cell(own), 1)
+            data, bounds = text_bytes(batch.column("text"))
+            for first, last in slices(bounds):
+                part = bounds[first : last + 1]
+                words = words_of(data[part[0] : part[-1]], part - part[0], lower=True)
+                total += np.bincount(_cell(windows_of(words.codes, size)), minlength=CELLS)
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
@@ -174,12 +179,11 @@ def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
     texts = join_checked(docs.select("doc_id", "text"), wanted, ["doc_id"], "left_semi")
     sets = stored(texts.mapInArrow(shingles, f"id {docs.schema['doc_id'].dataType.simpleString()}, own array<long>"), "shingle-sets")
-    common = F.size(F.array_intersect("left_set", "right_set"))
+    common, both = F.size(F.array_intersect("left_set", "right_set")), F.size("left_set") + F.size("right_set")
     return (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("own").alias("left_set")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("own").alias("right_set")), "b")
-        .withColumn("common", common)
-        .where(F.col("common") * 100 >= percent * (F.size("left_set") + F.size("right_set") - F.col("common")))
+        .where(common * (100 + percent) >= percent * both)
         .select("a", "b")
         .distinct()
     )
@@ -208,13 +212,14 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         .select(F.col("doc_id").alias("id"), "n_shingles", "counts", "rarest")
     )
     rows = texts.select("id", F.explode("rarest").alias("shingle"))
+    code = F.xxhash64("id")
     subtrees = (
         rows.groupBy("shingle")
-        .agg(F.min("id").alias("head"), F.count("*").alias("members"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who"))
+        .agg(F.min("id").alias("head"), F.count("*").alias("members"), F.bit_xor(code).alias("who"), F.sum(F.shiftright(code, 24)).alias("total"))
         .where("members > 1")
-        .groupBy("head", "members", "who")
+        .groupBy("head", "members", "who", "total")
         .agg(F.min("shingle").alias("shingle"))
-        .drop("who")
+        .drop("who", "total")
     )
     members = stored(rows.join(stored(subtrees, "subtrees"), "shingle"), "members")
     points_of = stored(texts.drop("rarest").join(members.select("id").distinct(), "id", "left_semi"), "member-points")
