@@ -169,24 +169,34 @@ def _search_subtrees(percent: int):
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose shingle sets really reach the similarity."""
+    """The pairs whose shingle sets really reach the similarity.
+
+    A quarter of both sets, those with the lowest hashes, is compared first. If
+    the pair falls short even with all other shingles in common, it is done
+    with, which spares most pairs of long texts the shuffle of whole sets.
+    """
+    quarter = np.uint64(1 << 62)
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [s.view(np.int64) for s in _sets(batch, size)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(own, pa.int64())], ["id", "own"])
+            own = list(_sets(batch, size))
+            low = [s[: np.searchsorted(s, quarter)] for s in own]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(map(len, own), pa.int64()), *(_lists([s.view(np.int64) for s in sets], pa.int64()) for sets in (low, own))],
+                ["id", "n", "low", "own"],
+            )
 
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
     texts = join_checked(docs.select("doc_id", "text"), wanted, ["doc_id"], "left_semi")
-    sets = stored(texts.mapInArrow(shingles, f"id {docs.schema['doc_id'].dataType.simpleString()}, own array<long>"), "shingle-sets")
-    common, both = F.size(F.array_intersect("left_set", "right_set")), F.size("left_set") + F.size("right_set")
-    return (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("own").alias("left_set")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("own").alias("right_set")), "b")
-        .where(common * (100 + percent) >= percent * both)
-        .select("a", "b")
-        .distinct()
-    )
+    sets = stored(texts.mapInArrow(shingles, f"id {docs.schema['doc_id'].dataType.simpleString()}, n long, low array<long>, own array<long>"), "shingle-sets")
+
+    def reaching(pairs: DataFrame, part: str) -> DataFrame:
+        sides = [sets.select(F.col("id").alias(k), F.col("n").alias(f"{k}_n"), F.col(part).alias(f"{k}_set")) for k in ("a", "b")]
+        unseen = F.least(F.col("a_n") - F.size("a_set"), F.col("b_n") - F.size("b_set"))
+        most = F.size(F.array_intersect("a_set", "b_set")) + unseen
+        return pairs.join(sides[0], "a").join(sides[1], "b").where(most * (100 + percent) >= percent * (F.col("a_n") + F.col("b_n"))).select("a", "b").distinct()
+
+    return reaching(stored(reaching(pairs, "low"), "close-pairs"), "own")
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
