@@ -122,14 +122,19 @@ def product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.product_names(_ledger(spark, data_dir).sales)
 
 
+def _abc_classes(data: LedgerData) -> DataFrame:
+    """ABC classes; the totals are written first, as the ranking reads them several times."""
+    return pr.product_abc_classes(stored(pr.product_totals(data.sales), "product-totals"))
+
+
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product ABC classes; written as the class table."""
-    classes = pr.product_abc_classes(pr.product_totals(_ledger(spark, data_dir).sales))
+    classes = _abc_classes(_ledger(spark, data_dir))
     return spark.read.parquet(write_table(classes, new_run_dir(spark, "abc-classes")))
 
 
 def abc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.abc_summary(pr.product_abc_classes(pr.product_totals(_ledger(spark, data_dir).sales)))
+    return pr.abc_summary(_abc_classes(_ledger(spark, data_dir)))
 
 
 def product_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +237,8 @@ def repeat_customer_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ch.cohort_retention(cohort_counts(spark, data_dir))
+    """Retention per cohort; the small counts are written first, as they are read twice."""
+    return ch.cohort_retention(stored(cohort_counts(spark, data_dir), "cohort-counts"))
 
 
 def cohort_retention_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +261,7 @@ def k_selection(spark: SparkSession, data_dir: str, ks=range(2, 8), n_init: int
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with cluster and segment; writes the segment and summary tables."""
     data = _ledger(spark, data_dir)
-    customers, summary = rf.segment_customers(rf.rfm_features(data.invoices), data.table("segment_names"))
+    customers, summary = rf.segment_customers(stored(rf.rfm_features(data.invoices), "rfm-features"), data.table("segment_names"))
     run = new_run_dir(spark, "segments")
     path = write_table(customers, f"{run}/customer_segments")
     write_table(spark.read.parquet(path).transform(_summary_from(data)), f"{run}/segment_summary")
@@ -271,7 +277,7 @@ def _summary_from(data: LedgerData):
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _ledger(spark, data_dir)
-    _, summary = rf.segment_customers(rf.rfm_features(data.invoices), data.table("segment_names"))
+    _, summary = rf.segment_customers(stored(rf.rfm_features(data.invoices), "rfm-features"), data.table("segment_names"))
     return summary
 
 
@@ -412,11 +418,10 @@ def score_risk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = _ledger(spark, data_dir)
+    data = _ledger(spark, data_dir).store()
     b = _Baskets(data)
-    classes = pr.product_abc_classes(pr.product_totals(data.sales))
     return ins.headline_insights(
-        pr.abc_summary(classes),
+        pr.abc_summary(_abc_classes(data)),
         sales.weekday_profile(data.invoices),
         sales.hourly_profile(data.invoices),
         bk.top_associations(b.metrics, b.names),
