@@ -42,6 +42,11 @@ LOWER_CODE = _BYTE_CODE.copy()
 LOWER_CODE[65:91] = _BYTE_CODE[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(SPACES)] = True
+#: Bytes of letters and digits (all beyond ASCII count as letters), and those of other signs.
+LETTERS = np.zeros(256, dtype=bool)
+LETTERS[np.frombuffer(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", dtype=np.uint8)] = True
+LETTERS[128:] = True
+SIGNS = ~LETTERS & ~_IS_SPACE
 _WORD_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 _PLACE = mix(np.arange(11, 75, dtype=np.uint64) * _ODD) | np.uint64(1)
 
@@ -79,8 +84,8 @@ def slices(bounds: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, i
         first = last
 
 
-def runs_of(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray, codes: np.ndarray = _BYTE_CODE, head: int | None = None) -> Words:
-    """Hash every longest run of the bytes marked ``inside``, or its ``head``; runs end where a text ends."""
+def runs_of(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray, codes: np.ndarray = _BYTE_CODE) -> Words:
+    """Hash every longest run of the bytes marked ``inside``; runs end where a text ends."""
     n_texts = len(bounds) - 1
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -98,17 +103,15 @@ def runs_of(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray, codes: np.
     place = np.arange(int(lengths.sum())) - np.repeat(firsts, lengths)
     terms = codes[data[inside]]
     terms *= powers(_WORD_BASE, int(lengths.max()))[place]
-    if head is not None:
-        terms[place >= head] = 0
     return Words(mix(np.add.reduceat(terms, firsts)), np.searchsorted(starts, bounds), starts, ends)
 
 
-def words_of(data: np.ndarray, bounds: np.ndarray, lower: bool = False, head: int | None = None) -> Words:
+def words_of(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Words:
     """Hash every word (run of bytes other than ASCII white space) of every text.
 
-    With ``lower``, A-Z count as a-z. With ``head``, only that many first bytes of a word count.
+    With ``lower``, A-Z count as a-z.
     """
-    return runs_of(data, bounds, ~_IS_SPACE[data], LOWER_CODE if lower else _BYTE_CODE, head)
+    return runs_of(data, bounds, ~_IS_SPACE[data], LOWER_CODE if lower else _BYTE_CODE)
 
 
 def lines_of(data: np.ndarray, bounds: np.ndarray) -> Words:

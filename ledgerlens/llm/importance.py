@@ -16,37 +16,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ledgerlens.llm.hashing import slices, text_bytes, words_of
+from ledgerlens.llm.hashing import LETTERS, LOWER_CODE, SIGNS, runs_of, slices, text_bytes, windows_of
 from ledgerlens.llm.shared import join_checked
 from ledgerlens.plans.workspace import stored
 
 CELLS = 1 << 20
-#: Bytes of a word that count, so that inflected forms share a cell.
-HEAD = 4
 #: The cell of words that stand three times in a row.
 AGAIN = 0
 #: Counts added to each cell of both models, so that rare n-grams weigh little.
 PRIOR = 5.0
+#: Occurrences from which the wanted share of an n-gram says something.
+FREQUENT = 50
 #: Log ratios up to this size count as none: a language may just be labelled more often than another.
 UNEVEN = 1.2
-#: Words added to a text's length, so that one bad word weighs less in a very short text.
+#: N-grams added to a text's length, so that one bad word weighs less in a very short text.
 SHORT = 30
-#: Scale of the Gumbel noise next to the mean log weight of a word.
+#: Scale of the Gumbel noise next to the mean log weight of an n-gram.
 TEMPERATURE = 0.001
-#: Bins of the histograms that place the cut between good and bad weights.
+#: Bins of each count that narrows down the k-th largest key.
 BINS = 4001
 
 
 def _grams(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """The model cells of each text: the head of every word, and one cell for each word said three times over."""
+    """The model cells of each text: every word, every two neighbouring words, every run of other signs, and one cell for each word said three times over."""
     data, bounds = text_bytes(batch.column("text"))
     for a, b in slices(bounds):
-        words = words_of(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a], lower=True, head=HEAD)
-        heads = (words.codes >> np.uint64(44)).astype(np.int64)
-        again = np.flatnonzero((heads[2:] == heads[1:-1]) & (heads[1:-1] == heads[:-2]))
-        for first, last in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True):
+        part, edges = data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a]
+        words, signs = runs_of(part, edges, LETTERS[part], LOWER_CODE), runs_of(part, edges, SIGNS[part])
+        single, pairs, other = ((codes >> np.uint64(44)).astype(np.int64) for codes in (words.codes, windows_of(words.codes, 2), signs.codes))
+        again = np.flatnonzero((words.codes[2:] == words.codes[1:-1]) & (words.codes[1:-1] == words.codes[:-2]))
+        for i in range(b - a):
+            first, last = words.bounds[i : i + 2].tolist()
             lo, hi = np.searchsorted(again, (first, max(first, last - 2)))
-            yield np.concatenate((heads[first:last], np.full(hi - lo, AGAIN)))
+            yield np.concatenate((single[first:last], pairs[first : max(first, last - 1)], other[signs.bounds[i] : signs.bounds[i + 1]], np.full(hi - lo, AGAIN)))
 
 
 def _models(marked: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -75,13 +77,14 @@ def _models(marked: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _usual_share(wanted: np.ndarray, every: np.ndarray) -> float:
-    """The share of the wanted texts in an ordinary n-gram: the median over all occurrences.
+    """The share of the wanted texts in an ordinary n-gram: the median over all occurrences of frequent ones.
 
     Unlike the share of all n-grams, it isn't moved by how much junk there is.
+    Rare n-grams have no share to speak of: one that occurs once has all or nothing.
     """
-    found = np.flatnonzero(every)
-    if not len(found):
+    if not every.any():
         return 0.0
+    found = np.flatnonzero(every >= min(FREQUENT, every.max()))
     shares = wanted[found] / every[found]
     order = np.argsort(shares)
     total = np.cumsum(every[found][order])
@@ -92,7 +95,7 @@ def importance_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The log importance weight of every document.
 
     Returns ``doc_id``, ``text``, the whole row of ``docs`` as ``row``, ``good``
-    (the label, or null) and ``log_weight``, a mean per word. ``labels`` has ``doc_id`` and the boolean
+    (the label, or null) and ``log_weight``, a mean per n-gram. ``labels`` has ``doc_id`` and the boolean
     ``good``; of several labels of a document, false wins. A document's own
     words are left out of both models when it is weighed, so labelled and
     unlabelled texts are judged alike. A null text, or one without words, weighs 0.
@@ -118,10 +121,13 @@ def importance_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _cut(weights: DataFrame) -> float | None:
-    """The weight that best parts the good from the bad labels; None without both kinds."""
+    """The weight that best parts the good from the bad labels; None without both kinds.
+
+    Labels are counted in steps of 0.001, so the range of the weights bounds the rows fetched.
+    """
     step = F.round("log_weight", 3)
     rows = weights.where("good is not null").groupBy(step.alias("w")).agg(F.sum(F.col("good").cast("long")).alias("good"), F.count("*").alias("n"))
-    found = rows.orderBy("w").limit(BINS).toPandas()
+    found = rows.orderBy("w").toPandas()
     good, bad = found["good"].to_numpy(), (found["n"] - found["good"]).to_numpy()
     if not good.sum() or not bad.sum():
         return None
