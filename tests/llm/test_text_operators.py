@@ -212,6 +212,19 @@ def test_benchmark_items_are_found_word_for_word_and_reworded(spark):
     assert benchmark_matches(frame.where("false"), benchmark).count() == 0
 
 
+def test_benchmark_items_in_many_texts_short_or_without_spaces_are_found(spark):
+    rng = random.Random(12)
+    hot, short, unspaced = prose(rng, 30), "Who wrote Emma?", "水在什么温度下沸腾"
+    rows = [(i, f"{prose(rng, 20)} {hot} {prose(rng, 10)}" if i % 2 else prose(rng, 60)) for i in range(100)]
+    rows += [(200, f"{prose(rng, 90)} who wrote\nEmma {prose(rng, 9)}"), (201, "who wrote Emmanuel"), (202, f"请问{unspaced}？答案是一百度")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, hot), (2, short), (3, unspaced), (4, "?!")], "item_id long, text string")
+    expected = {(i, 1) for i in range(1, 100, 2)} | {(200, 2), (202, 3)}
+    assert {(r.doc_id, r.item_id) for r in benchmark_matches(frame, benchmark).collect()} == expected
+    found = benchmark_matches(frame, benchmark.where("item_id > 1")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(200, 2), (202, 3)}
+
+
 def test_common_length_equals_table():
     rng = random.Random(2)
     for _ in range(50):
