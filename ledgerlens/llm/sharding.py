@@ -41,3 +41,18 @@ def interleaved_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 11) ->
         .withColumn("slot", F.col("position") - start)
         .select(*[F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")], "shard", "slot")
     )
+
+
+def shards_in_order(docs: DataFrame, shards: int = SHARDS, seed: int = 11) -> DataFrame:
+    """Deal rows that have an order out to shards, so that each shard follows it.
+
+    ``position`` numbers the rows of ``docs`` from 0 without gaps. Each run of
+    ``shards`` rows puts one row in every shard, from a shard that a seeded hash picks, so
+    blocks of one source don't fall on the same shards again and again. The
+    first slots of all shards together are the first rows of the order.
+    ``shard`` and ``slot`` replace ``position`` and columns of their names.
+    """
+    made = ("position", "shard", "slot")
+    slot = F.expr(f"position div {shards}")
+    shard = F.pmod(F.col("position") + F.pmod(F.xxhash64(F.lit(seed), slot), F.lit(shards)), F.lit(shards)).cast("int")
+    return docs.select(*[c for c in docs.columns if c.lower() not in made], shard.alias("shard"), slot.alias("slot"))
