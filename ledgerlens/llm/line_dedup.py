@@ -4,12 +4,13 @@ Winnowing picks fingerprints: in every few neighbouring line pairs, the one
 with the least hash. Two equal runs pick the same fingerprints, so a run that
 holds none that occurs earlier isn't a repeat. From each fingerprint that does,
 the match is extended both ways over the pairs that occur earlier too, and
-the whole run is removed from the later text.
+the whole run is removed from the later text. A line or pair long enough to be
+a repeat by itself is always a fingerprint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.shared import join_checked
@@ -17,33 +18,43 @@ from ledgerlens.plans.workspace import stored
 
 #: Neighbouring line pairs of which one is a fingerprint.
 WINDOW = 2
-#: A line of this many words is matched alone, a shorter one with the line after it.
+#: Words from which a line or run counts as a repeat, however few lines it has. Such a line is matched alone too.
 LONG_LINE = 50
 
 
 def _line_pairs(texts: DataFrame) -> DataFrame:
-    """One row per pair (or long line): ``pair`` hash, ``line`` number, ``span`` in lines, ``picked``."""
+    """One row per pair of neighbouring lines, and one per long line.
+
+    ``pair`` is the hash, ``line`` the number of the first line, ``span`` the
+    count of lines, ``picked`` tells fingerprints, and ``words_to`` and
+    ``words_from`` are the words of the text up to the end and before the start.
+    """
     space = r"[ \t\r\f\x0B]+"
     own = Window.partitionBy("doc_id", "digest").orderBy("line")
     bare = F.regexp_replace("content", f"^{space}|{space}$", "")
-    long = F.size(F.split(bare, space)) >= LONG_LINE
     lines = texts.select("doc_id", "digest", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.select("doc_id", "digest", "line", F.xxhash64(bare).alias("code"), F.when(long, 1).otherwise(2).alias("span"))
+    lines = lines.select("doc_id", "digest", "line", F.xxhash64(bare).alias("code"), F.when(bare == "", 0).otherwise(F.size(F.split(bare, space))).alias("words"))
     following = F.lead("code").over(own)
-    pair = F.when(F.col("span") == 1, F.col("code")).when(following.isNotNull(), F.xxhash64("code", following))
-    least = F.min("pair").over(own.rowsBetween(1 - WINDOW, 0))
+    lines = lines.withColumn("pair", F.when(following.isNotNull(), F.xxhash64("code", following)))
+    lines = lines.withColumn("next_words", F.lead("words", 1, 0).over(own)).withColumn("before", F.sum("words").over(own) - F.col("words"))
+    lines = lines.withColumn("least", F.min("pair").over(own.rowsBetween(1 - WINDOW, 0)))
     picked = F.max("least").over(own.rowsBetween(0, WINDOW - 1)) == F.col("pair")
-    picked = picked | (F.col("span") == 1)
-    pairs = lines.withColumn("pair", pair).where("pair is not null").withColumn("least", least)
-    return pairs.select("doc_id", "digest", "line", "pair", "span", picked.alias("picked"))
+    lines = lines.withColumn("picked", picked | (F.col("words") + F.col("next_words") >= LONG_LINE))
+
+    def unit(code: str, span: int, words: Column, picked: Column) -> Column:
+        return F.struct(F.col(code).alias("pair"), F.lit(span).alias("span"), picked.alias("picked"), (F.col("before") + words).alias("words_to"))
+
+    pair = F.when(F.col("pair").isNotNull(), unit("pair", 2, F.col("words") + F.col("next_words"), F.col("picked")))
+    alone = F.when(F.col("words") >= LONG_LINE, unit("code", 1, F.col("words"), F.lit(True)))
+    return lines.select("doc_id", "digest", "line", F.col("before").alias("words_from"), F.inline(F.array_compact(F.array(pair, alone))))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """Remove every run of lines that also occurs earlier.
 
     Earlier means a smaller doc_id, or a line further up in the same text. A
-    run is three or more lines of which each neighbouring two occur together
-    earlier, or holds a line of ``LONG_LINE`` words or more that does; white
+    run is some lines of which each neighbouring two occur together earlier, or
+    one line that does; it must have three lines or ``LONG_LINE`` words. White
     space around a line doesn't count. Returns one row per row of ``docs``:
     ``doc_id``, ``text`` without the removed lines, ``n_lines`` and
     ``n_removed``. A null text stays null and has no lines. Rows equal in doc_id
@@ -53,14 +64,14 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     pairs = stored(_line_pairs(texts.where("text is not null")), "line-pairs")
     here = F.struct("doc_id", "digest", "line")
     first = pairs.groupBy("pair").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first <> last").select("pair", "first")
-    later = pairs.join(first, "pair").where(here > F.col("first")).select("doc_id", "digest", "line", "span", "picked").distinct()
+    later = pairs.join(first, "pair").where(here > F.col("first")).select("doc_id", "digest", "line", "span", "picked", "words_from", "words_to").distinct()
 
     own = Window.partitionBy("doc_id", "digest")
-    reach = F.max(F.col("line") + F.col("span")).over(own.orderBy("line").rowsBetween(Window.unboundedPreceding, -1))
+    reach = F.max(F.col("line") + F.col("span")).over(own.orderBy("line", "span").rowsBetween(Window.unboundedPreceding, -1))
     runs = later.withColumn("opens", F.when(F.col("line") >= reach, 1).otherwise(0))
-    runs = runs.withColumn("run", F.sum("opens").over(own.orderBy("line")))
-    found = runs.groupBy("doc_id", "digest", "run").agg(F.min("line").alias("start"), F.max(F.col("line") + F.col("span")).alias("end"), F.max("picked").alias("picked"), F.min("span").alias("span"))
-    cuts = found.where(F.col("picked") & ((F.col("end") - F.col("start") > WINDOW) | (F.col("span") == 1))).groupBy("doc_id", "digest").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cuts"))
+    runs = runs.withColumn("run", F.sum("opens").over(own.orderBy("line", "span").rowsBetween(Window.unboundedPreceding, 0)))
+    found = runs.groupBy("doc_id", "digest", "run").agg(F.min("line").alias("start"), F.max(F.col("line") + F.col("span")).alias("end"), F.max("picked").alias("picked"), (F.max("words_to") - F.min("words_from")).alias("words"))
+    cuts = found.where(F.col("picked") & ((F.col("end") - F.col("start") > WINDOW) | (F.col("words") >= LONG_LINE))).groupBy("doc_id", "digest").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cuts"))
     cuts = stored(cuts.select(F.col("doc_id").alias("in_doc"), F.col("digest").alias("in_text"), "cuts"), "repeated-runs")
 
     joined = join_checked(

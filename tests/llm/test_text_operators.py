@@ -141,24 +141,30 @@ def test_outliers_are_rejected_and_ordinary_texts_kept(spark):
     assert quality_verdicts(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_line_runs_equal_brute_force(docs):
-    rows, frame = docs
+def test_line_runs_equal_brute_force(spark, docs):
+    rng = random.Random(8)
+    long, half, other, tail = prose(rng, 60), prose(rng, 30), prose(rng, 25), ["short one", "short two"]
+    parts = [[long, *tail], [half, other], [long], tail, [other, half], ["short two", long], ["a", "b", "c"], [tail[1], half]]
+    rows = docs[0] + [(1000 + i, "\n".join(sum(([prose(rng, 5), *rng.choice(parts)] for _ in range(3)), [])), "en", "a") for i in range(40)]
     seen, expected = set(), {}
     for i, text, *_ in rows:
         lines = [x.strip(" \t\r\f\x0b") for x in text.split("\n")] if text is not None else []
-        runs = []
+        words = [len(WORD.findall(x)) for x in lines]
+        alone, tied = [], []
         for k, line in enumerate(lines):
-            long = len(re.split("[ \t\r\f\x0b]+", line)) >= 50
-            if not long and k + 1 == len(lines):
-                continue
-            unit = (line,) if long else (line, lines[k + 1])
-            if unit in seen:
-                if runs and k < runs[-1][1]:
-                    runs[-1] = (runs[-1][0], max(runs[-1][1], k + len(unit)), runs[-1][2] or long)
-                else:
-                    runs.append((k, k + len(unit), long))
-            seen.add(unit)
-        expected[i] = (len(lines), sum(end - start for start, end, long in runs if long or end - start >= 3))
+            alone.append(words[k] >= 50 and line in seen)
+            tied.append(tuple(lines[k : k + 2]) in seen)
+            seen.update([line, tuple(lines[k : k + 2])] if k + 1 < len(lines) else [line])
+        removed, k = 0, 0
+        while k < len(lines):
+            end = k
+            while end + 1 < len(lines) and tied[end]:
+                end += 1
+            if end > k or alone[k]:
+                removed += end + 1 - k if end - k >= 2 or sum(words[k : end + 1]) >= 50 else 0
+            k = end + 1
+        expected[i] = (len(lines), removed)
+    frame = spark.createDataFrame(rows, SCHEMA)
     found = without_repeated_lines(frame).collect()
     assert {r.doc_id: (r.n_lines, r.n_removed) for r in found} == expected
     assert without_repeated_lines(frame.where("false")).count() == 0
