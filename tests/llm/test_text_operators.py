@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontaminate import benchmark_matches, common_length
 from ledgerlens.llm.html_text import main_text, page_texts
-from ledgerlens.llm.licences import KNOWN, licence_matches
+from ledgerlens.llm.licences import KNOWN, TEXTS, licence_matches
 from ledgerlens.llm.line_dedup import without_repeated_lines
 from ledgerlens.llm.ngram_join import LEAF, near_duplicate_groups, search
 from ledgerlens.llm.outliers import quality_verdicts, text_statistics
@@ -184,6 +184,18 @@ def test_licence_texts_match_in_any_dress(spark):
     assert found == {(1, "MIT", True), (2, "Apache-2.0", False), (6, "MIT", False)}
 
 
+def test_full_licence_texts_match_alone_and_inside_a_text(spark):
+    full = {path.stem: path.read_text(encoding="utf-8") for path in TEXTS.glob("*.txt")}
+    assert {"Apache-2.0", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "BSD-3-Clause", "MIT"} <= set(full)
+    names = sorted(full)
+    rows = [(i, full[name]) for i, name in enumerate(names)] + [(100 + i, f"Read me\n\n{full[name]}\n\nThe end") for i, name in enumerate(names)]
+    mit = full["MIT"][full["MIT"].index("Permission") :]
+    rows += [(200, f"MIT License\n\nCopyright (c) 2021 Some Body\n\n{mit}"), (201, f"The MIT License (MIT)\n\n{mit}")]
+    found = {(r.doc_id, r.license_id, r.whole_text) for r in licence_matches(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {(i, name, True) for i, name in enumerate(names)} | {(100 + i, name, False) for i, name in enumerate(names)} <= found
+    assert {(200, "MIT", True), (201, "MIT", True)} <= found
+
+
 PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><header><h1>Site</h1></header>
 <div id="cookie-notice">We use cookies to give you the very best of this site, really and truly.</div>
 <div class="wrap"><div class="content"><h1>Head &amp; line</h1><p>One <i>two</i>three, a long paragraph of the article that goes on and on.
