@@ -45,6 +45,7 @@ class _Lines(HTMLParser):
         self.before: list[str] = []
         self.made = 0
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.marked: set[int] = set()
         self.articles: set[int] = set()
         self._start()
 
@@ -55,7 +56,7 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text and not self.open[-1][2]:
-            self.lines.append((text, self.tags, tuple(number for name, number, _ in self.open if name in HOLDERS)))
+            self.lines.append((text, self.tags, tuple(number for name, number, _ in self.open if name in HOLDERS or number in self.marked)))
         self._start()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -69,10 +70,13 @@ class _Lines(HTMLParser):
         if tag == "p" or tag == "li":
             self._close(tag, self._scope())
         hidden = self.open[-1][2] or tag in FURNITURE
+        marked = False
         if not hidden and tag not in ("html", "body", "article", "main"):
-            hidden = any(value and name in ("class", "id", "role") and MARKS.search(value) for name, value in attrs)
-            hidden = bool(hidden) or tag == "header" and not self.articles.intersection(number for _, number, _ in self.open)
+            marked = any(value and name in ("class", "id", "role") and MARKS.search(value) for name, value in attrs)
+            hidden = marked and tag not in BLOCKS and "-" not in tag or tag == "header" and not self.articles.intersection(number for _, number, _ in self.open)
         self.made += 1
+        if marked and not hidden:
+            self.marked.add(self.made)
         if hidden and not self.open[-1][2]:
             visible, self.pieces = self.pieces, []
             self.open.append((tag, self.made, True))
@@ -120,23 +124,42 @@ def _content(ratios: np.ndarray) -> np.ndarray:
         cut = moved
 
 
+def _chosen_lengths(lines: list[tuple[str, int, tuple[int, ...]]]) -> tuple[np.ndarray, dict[int, float]]:
+    """The length of each line of the upper cluster, 0 for others, and their sum in each enclosing element."""
+    lengths = np.array([len(text) for text, _, _ in lines], dtype=float)
+    lengths *= _content(lengths / np.array([max(tags, 1) for _, tags, _ in lines]))
+    held: dict[int, float] = {}
+    for (_, _, holders), length in zip(lines, lengths, strict=True):
+        for holder in holders:
+            held[holder] = held.get(holder, 0.0) + length
+    return lengths, held
+
+
+def _without_furniture(page: _Lines) -> list[tuple[str, int, tuple[int, ...]]]:
+    """The lines outside marked elements.
+
+    A mark doesn't count on an element around the article itself: one with
+    nearly all of the upper cluster's text, or with most of it and the page's first article.
+    """
+    lengths, held = _chosen_lengths(page.lines)
+    first = next((holders for _, _, holders in page.lines if page.articles.intersection(holders)), ())
+    hidden = {m for m in page.marked if held.get(m, 0.0) < (0.5 if m in first else 0.8) * lengths.sum()}
+    return [(text, tags, holders) for text, tags, holders in page.lines if not hidden.intersection(holders)]
+
+
 def main_text(html: str | None) -> str:
     """The article of one page as plain text, its blocks joined by one space; empty if there is none."""
     page = _Lines()
     page.feed(html or "")
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = _without_furniture(page) if page.lines else []
+    if not lines:
         return ""
-    lengths = np.array([len(text) for text, _, _ in page.lines], dtype=float)
-    chosen = _content(lengths / np.array([max(tags, 1) for _, tags, _ in page.lines]))
-    held: dict[int, float] = {}
-    for (_, _, holders), length in zip(page.lines, lengths * chosen, strict=True):
-        for holder in holders:
-            held[holder] = held.get(holder, 0.0) + length
-    most = [holder for holder, length in held.items() if length >= 0.8 * (lengths * chosen).sum()]
+    lengths, held = _chosen_lengths(lines)
+    most = [holder for holder, length in held.items() if length >= 0.8 * lengths.sum()]
     region = max((h for h in most if h in page.articles), default=None) or max(most, default=None)
-    return " ".join(text for text, _, holders in page.lines if region is None or region in holders)
+    return " ".join(text for text, _, holders in lines if region is None or region in holders)
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

@@ -215,6 +215,16 @@ def test_page_gives_only_its_article(spark):
     assert found[1] == (text, len(text)) and found[2] == found[3] == ("", 0) and found[4][0].startswith("cut")
 
 
+def test_marked_wrappers_around_the_article_are_kept():
+    body = "<p>A long paragraph of the article that goes on and on, up to its end.</p>" * 6
+    side = "<div class='sidebar'><p>Most read things on the whole web site.</p></div>"
+    text = " ".join(["A long paragraph of the article that goes on and on, up to its end."] * 6)
+    assert main_text(f"<body><div class='content-sidebar-wrap'><article>{body}</article>{side}</div></body>") == text
+    assert main_text(f"<body><div class='has-sidebar'><div class='post no-comments'>{body}</div>{side}</div></body>") == text
+    comments = f"<div id='comments'><article>{body.replace('article', 'comment')}</article></div>"
+    assert main_text(f"<body><article>{body}</article>{comments}</body>") == text
+
+
 def test_benchmark_items_are_found_word_for_word_and_reworded(spark):
     rng = random.Random(9)
     items = [prose(rng, 30, 400) for _ in range(20)]
