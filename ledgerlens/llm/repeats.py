@@ -1,12 +1,12 @@
-"""Suffix-array dedup by prefix-free parsing: remove long byte strings that occur earlier.
+"""Remove long byte strings that occur earlier, found by prefix-free parsing.
 
 A rolling hash over each text triggers phrase ends at places that depend on
 nearby bytes only, so equal strings are cut alike. Each phrase comes with the
 bytes that follow it, and the dictionary holds every distinct one once, with
 its earliest place. Strings that start in a phrase seen earlier are repeats.
-Suffixes of dictionary phrases are brought into order only where two phrases
-share a trigger; ``LENGTH`` bytes of order are enough, since longer common
-prefixes decide nothing, so a hash of those bytes stands for them.
+Where different phrases share a trigger, their strings of ``LENGTH`` bytes are
+looked up among the hashes of earlier ones. No suffix array is built: whether
+that many bytes occur earlier doesn't depend on the order of suffixes.
 """
 
 from __future__ import annotations
