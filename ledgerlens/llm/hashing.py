@@ -84,6 +84,15 @@ def slices(bounds: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, i
         first = last
 
 
+def gathered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The strings ``data[start:end]`` as an Arrow column; they may overlap and come in any order."""
+    lengths = ends - starts
+    offsets = np.concatenate(([0], np.cumsum(lengths)))
+    taken = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(taken))]
+    return pa.Array.from_buffers(pa.large_string(), len(lengths), buffers).cast(pa.string())
+
+
 def runs_of(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray, codes: np.ndarray = _BYTE_CODE) -> Words:
     """Hash every longest run of the bytes marked ``inside``; runs end where a text ends."""
     n_texts = len(bounds) - 1

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.collocations import collocations
 from ledgerlens.llm.decontaminate import benchmark_matches
 from ledgerlens.llm.html_text import page_texts
 from ledgerlens.llm.importance import importance_sample
@@ -89,3 +90,8 @@ def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the long strings that occur earlier."""
     left = repeated_strings(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stick together most."""
+    return collocations(read_table(spark, folder, "documents"))
