@@ -19,6 +19,7 @@ from ledgerlens.llm.line_dedup import without_repeated_lines
 from ledgerlens.llm.mixing import mixed_order, tempered_weights
 from ledgerlens.llm.ngram_join import near_duplicate_groups
 from ledgerlens.llm.outliers import quality_verdicts
+from ledgerlens.llm.personal_data import personal_data
 from ledgerlens.llm.repeats import repeated_strings
 from ledgerlens.llm.sharding import interleaved_shards
 
@@ -95,3 +96,9 @@ def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words stick together most."""
     return collocations(read_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data of every document."""
+    found = personal_data(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2(F.encode("base", "UTF-8"), 256).alias("base_sha256"), "spans")
