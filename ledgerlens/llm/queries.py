@@ -14,6 +14,7 @@ from ledgerlens.llm.collocations import collocations
 from ledgerlens.llm.decontaminate import benchmark_matches
 from ledgerlens.llm.html_text import page_texts
 from ledgerlens.llm.importance import importance_sample
+from ledgerlens.llm.lexical_search import ranked_matches
 from ledgerlens.llm.licences import licence_matches
 from ledgerlens.llm.line_dedup import without_repeated_lines
 from ledgerlens.llm.mixing import mixed_order, tempered_weights
@@ -102,3 +103,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data of every document."""
     found = personal_data(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2(F.encode("base", "UTF-8"), 256).alias("base_sha256"), "spans")
+
+
+def lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for each benchmark item."""
+    return ranked_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
