@@ -19,7 +19,9 @@ from ledgerlens.operators import insights as ins
 from ledgerlens.operators import metrics as mt
 from ledgerlens.operators import products as pr
 from ledgerlens.operators import rfm as rf
+from ledgerlens.operators import returns as rt
 from ledgerlens.operators import risk as rk
+from ledgerlens.operators import suggestions as sg
 from ledgerlens.operators.kmeans import assign_clusters, fit_kmeans
 from ledgerlens.operators.silhouette import silhouette_scores
 from ledgerlens.sources.models import save_model
@@ -502,3 +504,32 @@ def dashboard_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     doc = payload(written, source_info(data_dir))
     doc.coalesce(1).write.mode("overwrite").text(f"{run}/dashboard_json")
     return spark.read.text(f"{run}/dashboard_json").withColumnRenamed("value", "payload")
+
+
+# ---------------------------------------------------------------- follow-up
+
+
+def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sale each cancelled unit reverses, per customer and product."""
+    return rt.match_cancellations(stored(rt.unit_events(_ledger(spark, data_dir).lines), "unit-events"))
+
+
+def refund_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's sales will still be cancelled."""
+    events = stored(rt.unit_events(_ledger(spark, data_dir).lines), "unit-events")
+    return rt.refund_reserve(events, stored(rt.match_cancellations(events), "matches"))
+
+
+def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five new products per customer; written as the mailing table."""
+    data = _ledger(spark, data_dir).store()
+    suggested = sg.customer_recommendations(data.sales, _Baskets(data).two_way())
+    return spark.read.parquet(write_table(suggested, new_run_dir(spark, "customer-recommendations")))
+
+
+def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations learned from earlier baskets, tried on later ones."""
+    data = _ledger(spark, data_dir).store()
+    baskets = stored(bk.eligible_baskets(data.sales), "eligible-baskets")
+    earlier, later = [stored(part, "baskets") for part in sg.split_baskets(baskets, data.invoices)]
+    return sg.backtest(sg.recommendations_from(earlier), later)
