@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import fractional_days_between, weekday0
@@ -203,19 +203,20 @@ def time_split(events: DataFrame, fraction: float = 0.8) -> DataFrame:
 
 def feature_defaults(full_events: DataFrame) -> DataFrame:
     """Exact median of each unlogged feature over all events, nulls skipped."""
-    return exact_medians(_long_features(full_events), "feature", "value")
+    return exact_medians(long_features(full_events), "feature", "value")
 
 
 def approx_feature_defaults(full_events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate medians (rank error about n/accuracy) in one pass."""
     return (
-        _long_features(full_events)
+        long_features(full_events)
         .groupBy("feature")
         .agg(F.percentile_approx("value", 0.5, accuracy).alias("median"))
     )
 
 
-def _long_features(full_events: DataFrame) -> DataFrame:
+def long_features(full_events: DataFrame) -> DataFrame:
+    """One row (``feature``, ``value``) per event and unlogged feature."""
     return full_events.select(
         F.inline(
             F.array(
@@ -248,7 +249,7 @@ def fit_scaler(train: DataFrame, cols: list[str]) -> dict[str, tuple[float, floa
     return out
 
 
-def _scaler_stage(stats: dict[str, tuple[float, float]]) -> SQLTransformer:
+def scaler_stage(stats: dict[str, tuple[float, float]]) -> SQLTransformer:
     parts = ", ".join(
         f"(CAST({c} AS DOUBLE) - {mean!r}) / {scale!r} AS z_{c}" for c, (mean, scale) in stats.items()
     )
@@ -279,7 +280,7 @@ def train_risk_model(train: DataFrame, c: float = 0.6, max_iter: int = 1500, tol
     stats = fit_scaler(train, NUMERIC_FEATURES)
     pipeline = Pipeline(
         stages=[
-            _scaler_stage(stats),
+            scaler_stage(stats),
             StringIndexer(
                 inputCol="country", outputCol="_country_idx", handleInvalid="keep", stringOrderType="alphabetAsc"
             ),
@@ -359,22 +360,13 @@ def predict_risk(model: PipelineModel, events: DataFrame, threshold: float = 0.5
 # ---------------------------------------------------------------- scoring requests
 
 
-def score_requests(requests: DataFrame, coefficients: DataFrame, defaults: DataFrame) -> DataFrame:
-    """Score submitted orders with exported parameters.
-
-    Missing inputs (or ones that cannot be derived) take the feature's
-    median before any log; the country term applies when the stripped
-    country matches a training country ignoring case. The parameter tables
-    are small (one row per feature and per training country); the numeric
-    terms become literals and the country terms a broadcast lookup.
-    """
-    terms = {r["term"]: r for r in coefficients.collect()}
-    medians = {r["feature"]: r["median"] for r in defaults.collect()}
+def request_inputs() -> dict[str, Column]:
+    """The unlogged features of a submitted order, as columns over the requests; missing ones are null."""
     order_ts = F.col("order_ts")
     prior_rate = F.when(F.col("prior_orders") == 0, F.lit(0.0)).otherwise(
         F.try_divide(F.col("prior_cancel_count").cast("double"), F.col("prior_orders").cast("double"))
     )
-    raw = {
+    return {
         "order_value": F.col("order_value"),
         "total_quantity": F.col("total_quantity"),
         "unique_products": F.col("unique_products"),
@@ -390,6 +382,20 @@ def score_requests(requests: DataFrame, coefficients: DataFrame, defaults: DataF
         "prior_spend": F.col("prior_spend"),
         "days_since_last": F.col("days_since_last"),
     }
+
+
+def score_requests(requests: DataFrame, coefficients: DataFrame, defaults: DataFrame) -> DataFrame:
+    """Score submitted orders with exported parameters.
+
+    Missing inputs (or ones that cannot be derived) take the feature's
+    median before any log; the country term applies when the stripped
+    country matches a training country ignoring case. The parameter tables
+    are small (one row per feature and per training country); the numeric
+    terms become literals and the country terms a broadcast lookup.
+    """
+    terms = {r["term"]: r for r in coefficients.collect()}
+    medians = {r["feature"]: r["median"] for r in defaults.collect()}
+    raw = request_inputs()
     filled = {
         name: F.coalesce(expr.cast("double"), F.lit(medians.get(name)).cast("double")) for name, expr in raw.items()
     }

@@ -9,6 +9,7 @@ purpose is to store a table also write it under the session's shared folder.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +20,19 @@ from ledgerlens.operators import insights as ins
 from ledgerlens.operators import metrics as mt
 from ledgerlens.operators import products as pr
 from ledgerlens.operators import rfm as rf
+from ledgerlens.operators import repurchase as rp
 from ledgerlens.operators import returns as rt
 from ledgerlens.operators import risk as rk
 from ledgerlens.operators import suggestions as sg
+from ledgerlens.operators.drift import input_drift
 from ledgerlens.operators.kmeans import assign_clusters, fit_kmeans
 from ledgerlens.operators.silhouette import silhouette_scores
-from ledgerlens.sources.models import save_model
+from ledgerlens.sources.models import load_model, save_model
 from ledgerlens.plans.ledger import LedgerData
+from ledgerlens.plans.reconcile import reconcile
 from ledgerlens.plans.workspace import new_run_dir, stored
 from ledgerlens.sources.ledger import ingest_ledgers as _ingest, read_ledger_tables
-from ledgerlens.sources.tables import write_table
+from ledgerlens.sources.tables import read_tables, write_table, write_tables
 from ledgerlens.streaming.extracts import merge_late_extracts as _merge_extracts
 
 
@@ -533,3 +537,59 @@ def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     baskets = stored(bk.eligible_baskets(data.sales), "eligible-baskets")
     earlier, later = [stored(part, "baskets") for part in sg.split_baskets(baskets, data.invoices)]
     return sg.backtest(sg.recommendations_from(earlier), later)
+
+
+def predict_repurchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance to buy again within 90 days.
+
+    Saves the model, and reports how well one trained only on earlier data
+    foretold the last 90 days (``repurchase-model/evaluation``).
+    """
+    invoices = stored(_ledger(spark, data_dir).invoices, "invoices")
+    end = rp.end_of_ledger(invoices)
+    if end is None:
+        return spark.createDataFrame([], "customer_id string, probability double")
+    labelled = stored(rp.labelled_at(invoices, end - rp.HORIZON), "labelled-customers")
+    earlier = rp.train_repurchase_model(rp.labelled_at(invoices, end - 2 * rp.HORIZON).cache())
+    run = new_run_dir(spark, "repurchase-model")
+    auc = mt.ranking_metrics(rp.repurchase_probability(earlier, labelled), label="bought").select("roc_auc")
+    write_table(auc, f"{run}/evaluation")
+    model = rp.train_repurchase_model(labelled)
+    if isinstance(model, PipelineModel):
+        model = load_model(save_model(model, f"{run}/pipeline"))
+    return rp.repurchase_probability(model, rp.features_at(invoices, end)).select("customer_id", "probability")
+
+
+def risk_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which inputs of the submitted requests left the range the risk model was trained on."""
+    data = _ledger(spark, data_dir)
+    r = _Risk(data)
+    trained = r.split.filter("split = 'train'").select("invoice_no")
+    events = rk.events_with_history(r.events, r.history).join(trained, "invoice_no")
+    requests = data.table("risk_requests").select(*[c.alias(name) for name, c in rk.request_inputs().items()])
+    return input_drift(stored(events.select(*rk.RAW_FEATURES), "training-inputs"), requests)
+
+
+def reconcile_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the result tables, read them back and check that they agree."""
+    data = _ledger(spark, data_dir).store()
+    events = stored(rk.order_events(data.lines), "order-events")
+    totals = stored(pr.product_totals(data.sales), "product-totals")
+    tables = {
+        "invoice_rollup": data.invoices,
+        "monthly_trend": sales.monthly_trend(data.invoices),
+        "country_sales": sales.country_sales(data.invoices),
+        "weekday_profile": sales.weekday_profile(data.invoices),
+        "hourly_profile": sales.hourly_profile(data.invoices),
+        "rfm_features": rf.rfm_features(data.invoices),
+        "cohort_counts": ch.cohort_counts(ch.cohort_assignments(data.invoices)),
+        "product_totals": totals,
+        "abc_summary": pr.abc_summary(pr.product_abc_classes(totals)),
+        "product_cancellations": pr.product_cancellations(data.lines),
+        "cleaning_audit": cleaning.cleaning_audit(data.legacy, data.current),
+        "rejected_lines": cleaning.rejected_lines(data.legacy, data.current),
+        "order_events": events,
+        "time_split": rk.time_split(events),
+    }
+    paths = write_tables(tables, new_run_dir(spark, "results"))
+    return reconcile(spark, read_tables(spark, paths, {name: df.schema for name, df in tables.items()}))
