@@ -13,10 +13,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.hashing import Words, lines_of, slices, text_bytes, windows_of, words_of
+from ledgerlens.llm.shared import join_checked
 from ledgerlens.plans.workspace import stored
 
 WINDOW = 5
@@ -156,11 +157,15 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
         F.array(*[F.col(f)[1] for f in FEATURES]).alias("middle"),
         F.array(*[F.col(f)[2] - F.col(f)[0] for f in FEATURES]).alias("width"),
     )
-    estimates = stored(_estimate(_sums(vectors.join(middle, "peers").where(F.greatest(*near) <= 2))), "estimates")
+    started = join_checked(vectors, stored(middle, "middles"), ["peers"], "inner").withColumn("apart", F.greatest(*near))
+    # Where the medians of the features lie far from every row, the nearer half of the rows begins.
+    half = stored(started.groupBy("peers").agg(F.percentile_approx("apart", 0.5).alias("half")), "halves")
+    first = join_checked(started, half, ["peers"], "inner").where(F.col("apart") <= F.greatest(F.lit(2.0), "half"))
+    estimates = stored(_estimate(_sums(first)), "estimates")
     while True:
-        placed = vectors.join(estimates, "peers").withColumn("distance", _distance())
+        placed = join_checked(vectors, estimates, ["peers"], "inner").withColumn("distance", _distance())
         core = stored(placed.groupBy("peers").agg(F.percentile_approx("distance", CORE).alias("reach")), "reach")
-        after = stored(_estimate(_sums(placed.join(core, "peers").where("distance <= reach"))), "estimates")
+        after = stored(_estimate(_sums(join_checked(placed, core, ["peers"], "inner").where("distance <= reach"))), "estimates")
         shrunk = after.join(estimates.select("peers", F.col("log_det").alias("before")), "peers").where("before - log_det > 0.001")
         if shrunk.isEmpty():
             return estimates
@@ -174,25 +179,30 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     ten words, or over a fifth of the words in repeated windows), ``distance``
     (squared, scaled so that its median over the peers is a normal sample's)
     and ``kept``. Peers are the texts of the same language and source that pass
-    the fixed rules; groups under ``LEAST_ROWS`` rows are judged with their
-    language, or with all. Null languages and sources are groups like others.
+    the fixed rules. Where they are fewer than ``LEAST_ROWS``, all such texts of
+    the language are the peers, and where those are too few, all such texts of
+    the table. Null languages and sources are groups like others. One row comes
+    back for each row of ``docs``, repeated rows and null ``doc_id`` included.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     measured = stored(text_statistics(docs).withColumn("base_failed", failed).withColumns(_features()), "text-statistics")
     sound = measured.where(~F.col("base_failed"))
-    fine = sound.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    by_lang = fine.groupBy("lang").agg(F.sum("n").alias("n_lang"))
-    own, lang = F.to_json(F.struct(F.col("p.lang"), F.col("p.source"))), F.to_json(F.struct(F.col("p.lang")))
-    peers = stored(
-        fine.alias("p").join(by_lang.alias("l"), F.col("p.lang").eqNullSafe(F.col("l.lang")))
-        .select("p.lang", "p.source", F.when(F.col("n") >= LEAST_ROWS, own).when(F.col("n_lang") >= LEAST_ROWS, lang).otherwise("all").alias("peers")),
-        "peers",
-    )
-    same = F.col("m.lang").eqNullSafe(F.col("p.lang")) & F.col("m.source").eqNullSafe(F.col("p.source"))
-    vectors = stored(sound.alias("m").join(peers.alias("p"), same).select("m.*", "peers"), "statistic-vectors")
-    placed = vectors.join(robust_estimates(vectors), "peers").withColumn("distance", _distance())
-    scale = placed.groupBy("peers").agg(F.percentile_approx("distance", 0.5).alias("median"))
-    judged = placed.join(scale, "peers").withColumn("distance", F.col("distance") * MEDIAN / F.greatest("median", F.lit(MEDIAN / 4)))
+    own = F.concat(F.lit("source "), F.to_json(F.struct("lang", "source")))
+    lang = F.concat(F.lit("language "), F.to_json(F.struct("lang")))
+    sizes = sound.groupBy("lang", "source").agg(F.count("*").alias("n")).withColumn("n_lang", F.sum("n").over(Window.partitionBy("lang")))
+    peers = F.when(F.col("n") >= LEAST_ROWS, own).when(F.col("n_lang") >= LEAST_ROWS, lang).otherwise("all")
+    groups = stored(sizes.select(own.alias("own"), lang.alias("own_lang"), peers.alias("peers")), "peers")
+    named = join_checked(sound.withColumn("own", own), groups.select("own", "peers"), ["own"], "inner")
+    vectors = stored(named.withColumn("own_lang", lang), "statistic-vectors")
+    # A text also stands in the wider groups that some small group is judged by.
+    wider = stored(groups.select("peers").distinct().withColumnRenamed("peers", "wanted"), "wanted-groups")
+    members = vectors.select(F.explode(F.array("own", "own_lang", F.lit("all"))).alias("wanted"), *FEATURES)
+    members = stored(join_checked(members, wider, ["wanted"], "inner").withColumnRenamed("wanted", "peers"), "peer-vectors")
+    estimates = robust_estimates(members)
+    spread = join_checked(members, estimates, ["peers"], "inner").withColumn("distance", _distance())
+    scale = stored(spread.groupBy("peers").agg(F.percentile_approx("distance", 0.5).alias("median")), "scales")
+    placed = join_checked(vectors, estimates, ["peers"], "inner").withColumn("distance", _distance())
+    judged = join_checked(placed, scale, ["peers"], "inner").withColumn("distance", F.col("distance") * MEDIAN / F.greatest("median", F.lit(MEDIAN / 4)))
     rest = measured.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     columns = ["doc_id", "lang", "source", *STATS, "base_failed", "distance"]
     return judged.select(columns).unionByName(rest.select(columns)).withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= CUTOFF))
