@@ -219,18 +219,30 @@ def _brute_silhouette(x, lab):
     return float(np.mean(scores))
 
 
-def test_silhouette_over_several_passes_scores_every_point(spark):
+def test_silhouette_scores_every_point(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(41, 3))
     labels = {"k2": (x[:, 0] > 0).astype(int), "k3": np.digitize(x[:, 1], [-0.5, 0.5])}
     rows = [(f"c{i}", x[i].tolist(), int(labels["k2"][i]), int(labels["k3"][i])) for i in range(len(x))]
     pts = spark.createDataFrame(rows, "customer_id string, features array<double>, k2 int, k3 int")
-    got = {r["labels"]: r for r in silhouette_scores(pts, ["k2", "k3"], anchors_per_pass=7).collect()}
+    got = {r["labels"]: r for r in silhouette_scores(pts, ["k2", "k3"]).collect()}
     for c in ("k2", "k3"):
         assert got[c]["anchors"] == 41
         assert math.isclose(got[c]["silhouette"], _brute_silhouette(x, labels[c]), abs_tol=1e-9)
 
 
+def test_silhouette_from_cells_is_close(spark):
+    """Uneven clusters, repeated points, and far fewer cells than points."""
+    rng = np.random.default_rng(6)
+    x = np.concatenate([rng.normal(size=(1500, 3)), rng.normal(3, 0.4, size=(900, 3)), np.zeros((200, 3))])
+    labels = {"a": (x[:, 0] > 1.5).astype(int), "b": np.digitize(x[:, 1], [-0.5, 0.5, 2])}
+    rows = [(x[i].tolist(), int(labels["a"][i]), int(labels["b"][i])) for i in range(len(x))]
+    pts = spark.createDataFrame(rows, "features array<double>, a int, b int").cache()
+    for r in silhouette_scores(pts, ["a", "b"], max_cells=700).collect():
+        assert r["anchors"] == len(x)
+        assert abs(r["silhouette"] - _brute_silhouette(x, labels[r["labels"]])) < 0.01
+
+
 def test_ranking_metrics(spark):
     scored = spark.createDataFrame(
         [(0.1, 0, 0), (0.4, 0, 0), (0.35, 1, 0), (0.8, 1, 1)], "probability double, is_cancelled int, predicted int"
