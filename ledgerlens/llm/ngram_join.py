@@ -10,6 +10,10 @@ reach the similarity share one of their rarest shingles, so each shingle among
 someone's rarest holds one subtree. Rarity comes from counts over all
 documents and only steers the work; the result is exact for any order.
 
+Few groups keep the tree small but bound long texts loosely, so each pair that
+the tree finds must also pass the same bound over ``FINE`` groups. Copies that
+were each edited in their own way fall short of it, and don't come out as pairs.
+
 Groups of many near copies don't cost all their pairs. Members are first
 compared with the first member of their subtree; after that, only points of
 different groups are still searched against each other.
@@ -29,6 +33,7 @@ from ledgerlens.llm.shared import connected_groups, join_checked
 from ledgerlens.plans.workspace import stored
 
 GROUPS = 128
+FINE = 1024
 CELLS = 1 << 16
 LEAF = 32
 BLOCK = 2048
@@ -80,20 +85,23 @@ def _points(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, counts, rarest = [], [], [], []
+            sizes, digests, counts, fine, rarest = [], [], [], [], []
             for own in _sets(batch, size):
                 n = len(own)
                 sizes.append(n)
                 digests.append(f"{int(own.sum()):x}-{int(mix(own).sum()):x}" if n else None)
                 counts.append(np.bincount((own % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32))
+                cells = np.bincount((own % np.uint64(FINE)).astype(np.int64), minlength=FINE)
+                # A text too long for single bytes has no fine counts and passes that bound.
+                fine.append(cells.astype(np.uint8).tobytes() if cells.max() < 256 else None)
                 reach = n - (percent * n + 99) // 100 + 1 if n else 0
                 rarest.append(own[np.argsort(rarity[_cell(own)], kind="stable")[:reach]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), _lists(counts, pa.int32()), _lists(rarest, pa.int64())],
-                ["doc_id", "n_shingles", "digest", "counts", "rarest"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), _lists(counts, pa.int32()), pa.array(fine, pa.binary()), _lists(rarest, pa.int64())],
+                ["doc_id", "n_shingles", "digest", "counts", "fine", "rarest"],
             )
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, digest string, counts array<int>, rarest array<long>"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, digest string, counts array<int>, fine binary, rarest array<long>"
     return stored(docs.select("doc_id", "text").mapInArrow(describe, schema), "points")
 
 
@@ -128,6 +136,16 @@ def search(counts: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndar
     return a[keep], b[keep]
 
 
+def _fine_enough(fine: np.ndarray, known: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs the fine counts still allow."""
+    keep = np.ones(len(a), dtype=bool)
+    for at in range(0, len(a), 4096):
+        x, y = a[at : at + 4096], b[at : at + 4096]
+        shared = np.minimum(fine[x], fine[y]).sum(axis=1, dtype=np.int64)
+        keep[at : at + 4096] = (shared >= _overlap_needed(sizes[x], sizes[y], percent)) | ~known[x] | ~known[y]
+    return keep
+
+
 def _search_subtrees(percent: int):
     """Search each run of rows with the same subtree and block pair."""
 
@@ -137,6 +155,8 @@ def _search_subtrees(percent: int):
         block, other = rows["block"].to_numpy(), rows["low"].to_numpy() != rows["high"].to_numpy()
         sizes = rows["n_shingles"].to_numpy()
         counts = rows["counts"].combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)
+        known = rows["fine"].is_valid().to_numpy(zero_copy_only=False)
+        fine = np.frombuffer(b"".join(rows["fine"].fill_null(bytes(FINE)).to_pylist()), dtype=np.uint8).reshape(-1, FINE)
         key = np.stack([rows[c].to_numpy() for c in ("shingle", "low", "high")])
         edges = np.concatenate(([0], np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1, [len(ids)]))
         found = []
@@ -144,7 +164,9 @@ def _search_subtrees(percent: int):
             a, b = search(counts[lo:hi], sizes[lo:hi], percent)
             a, b = a + lo, b + lo
             keep = (part[a] != part[b]) & (~other[a] | (block[a] != block[b]))
-            found.append(np.stack([ids[a[keep]], ids[b[keep]]]))
+            a, b = a[keep], b[keep]
+            near = _fine_enough(fine, known, sizes, a, b, percent)
+            found.append(np.stack([ids[a[near]], ids[b[near]]]))
         both = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], ["a", "b"])
 
@@ -219,7 +241,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     same = stored(same, "classes")
     texts = (
         points.join(same.where("class_id is not null").select(F.col("class_id").alias("doc_id"), "digest", "n_shingles"), ["doc_id", "digest", "n_shingles"], "left_semi")
-        .select(F.col("doc_id").alias("id"), "n_shingles", "counts", "rarest")
+        .select(F.col("doc_id").alias("id"), "n_shingles", "counts", "fine", "rarest")
     )
     rows = texts.select("id", F.explode("rarest").alias("shingle"))
     code = F.xxhash64("id")
@@ -237,7 +259,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     bound = F.aggregate(F.zip_with("counts", "head_counts", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
     to_head = (
         members.where("id <> head").select(F.col("id"), "head").distinct()
-        .join(points_of, "id")
+        .join(points_of.drop("fine"), "id")
         .join(points_of.select(F.col("id").alias("head"), F.col("n_shingles").alias("head_n"), F.col("counts").alias("head_counts")), "head")
         .where(bound * (100 + percent) >= percent * (F.col("n_shingles") + F.col("head_n")))
         .select(F.col("id").alias("a"), F.col("head").alias("b"))

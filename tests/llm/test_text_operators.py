@@ -262,3 +262,18 @@ def test_common_length_equals_table():
             for j, y in enumerate(b):
                 table[i + 1, j + 1] = table[i, j] + 1 if x == y else max(table[i, j + 1], table[i + 1, j])
         assert common_length(a, b) == table[-1, -1]
+
+
+def test_copies_edited_in_their_own_ways_join_through_their_original(spark):
+    """Each copy is close to the original only; the original is not the first of them."""
+    rng = random.Random(12)
+    words = prose(rng, 400).split()
+    copies = []
+    for _ in range(60):
+        edited = list(words)
+        for at in rng.sample(range(0, 400, 6), 8):
+            edited[at] = prose(rng, 1) + "x"
+        copies.append(" ".join(edited))
+    rows = [(i, t, "en", "a") for i, t in enumerate([*copies[:30], " ".join(words), *copies[30:]])]
+    groups = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.component_id for r in groups} == {0} and len(groups) == 61
