@@ -7,17 +7,19 @@ passages therefore give equal chunks wherever they stand, and each distinct
 chunk is read once, weighted by how often it occurs. A phrase belongs to the
 chunk that owns its first word, so the overlaps count once.
 
-Phrases are counted length by length. A phrase can only reach the least count
-if the two phrases one word shorter inside it do, so the others are left out
-before any shuffle. The test is a bitmap of fixed size over phrase hashes: it
-may let a rare phrase through, which the exact count then drops, but never
-stops a frequent one.
+Hashes of the phrases are counted first, length by length. A phrase can only
+reach the least count if the two phrases one word shorter inside it do, so the
+others are left out before any shuffle. The hashes that reach it mark a bitmap
+of fixed size, and the phrases it lists are then counted as they are spelled.
+Equal hashes may let a rare phrase through, which that count drops, but never
+stop a frequent one.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.hashing import LOWER_CODE, gathered, mix, runs_of, slices, text_bytes, windows_of
+from ledgerlens.llm.hashing import LOWER_CODE, Words, gathered, mix, runs_of, slices, text_bytes, windows_of
 from ledgerlens.plans.workspace import stored
 
 OVERLAP = 4
@@ -91,41 +93,85 @@ def _language_codes(column: pa.Array) -> np.ndarray:
     return np.array(codes, dtype=np.uint64)[coded.indices.to_numpy()]
 
 
-def _phrases(size: int, frequent: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count the phrases of ``size`` words in batches of distinct chunks."""
+@dataclass
+class _Parsed:
+    """The words of a batch of distinct chunks."""
+
+    batch: pa.RecordBatch
+    data: np.ndarray
+    words: Words
+    chunk: np.ndarray
+    languages: np.ndarray
+    piece: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> _Parsed:
+        data, bounds = text_bytes(batch.column("chunk"))
+        words = runs_of(data, bounds, (data != 0x20) & (data != 0x0A))
+        chunk = np.repeat(np.arange(batch.num_rows), np.diff(words.bounds))
+        # Neighbouring words share a piece unless a line feed or the end of a chunk parts them.
+        parted = np.ones(len(chunk), dtype=bool)
+        parted[1:] = (data[words.ends[:-1]] == 0x0A) | (chunk[1:] != chunk[:-1])
+        return cls(batch, data, words, chunk, _language_codes(batch.column("lang"))[chunk], np.cumsum(parted))
+
+    def codes(self, size: int) -> np.ndarray:
+        """A hash of each run of ``size`` words and its language."""
+        grams = windows_of(self.words.codes, size)
+        return mix(grams ^ self.languages[: len(grams)])
+
+    def fitting(self, size: int) -> np.ndarray:
+        """Whether a phrase of ``size`` words starts at each word, in one piece and owned by its chunk."""
+        count = max(len(self.chunk) - size + 1, 0)
+        place = np.arange(count) - self.words.bounds[self.chunk[:count]]
+        own = self.batch.column("own").to_numpy()[self.chunk[:count]]
+        return (self.piece[size - 1 :][:count] == self.piece[:count]) & (place < own)
+
+    def sums(self, codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Different codes, a place of each, and how often they occur."""
+        order = np.argsort(codes, kind="stable")
+        firsts = np.flatnonzero(np.concatenate(([True], np.diff(codes[order]) != 0)))
+        times = np.add.reduceat(self.batch.column("times").to_numpy()[self.chunk[at[order]]], firsts)
+        return codes[order[firsts]], at[order[firsts]], times
+
+
+def _hashed(size: int, shorter: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the hashes of phrases of ``size`` words that may be frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = text_bytes(batch.column("chunk"))
-            words = runs_of(data, bounds, (data != 0x20) & (data != 0x0A))
-            chunk = np.repeat(np.arange(batch.num_rows), np.diff(words.bounds))
-            languages = _language_codes(batch.column("lang"))[chunk]
-            # Neighbouring words share a piece unless a line feed or the end of a chunk parts them.
-            parted = np.ones(len(chunk), dtype=bool)
-            parted[1:] = (data[words.ends[:-1]] == 0x0A) | (chunk[1:] != chunk[:-1])
-            piece = np.cumsum(parted)
-            count = max(len(chunk) - size + 1, 0)
-            place = np.arange(count) - words.bounds[chunk[:count]]
-            fits = (piece[size - 1 :][:count] == piece[:count]) & (place < batch.column("own").to_numpy()[chunk[:count]])
-            if frequent is not None and count:
-                known = _listed(frequent.value, mix(windows_of(words.codes, size - 1) ^ languages[: count + 1]))
+            parsed = _Parsed.of(batch)
+            fits = parsed.fitting(size)
+            if shorter is not None and len(fits):
+                known = _listed(shorter.value, parsed.codes(size - 1))
                 fits &= known[:-1] & known[1:]
             at = np.flatnonzero(fits)
-            if not len(at):
-                continue
-            codes = mix(windows_of(words.codes, size)[at] ^ languages[at])
-            order = np.argsort(codes, kind="stable")
-            firsts = np.flatnonzero(np.concatenate(([True], np.diff(codes[order]) != 0)))
-            times = np.add.reduceat(batch.column("times").to_numpy()[chunk[at[order]]], firsts)
-            one = at[order[firsts]]
-            yield pa.record_batch(
-                {
-                    "lang": batch.column("lang").take(pa.array(chunk[one])),
-                    "phrase": gathered(data, words.starts[one], words.ends[one + size - 1]),
-                    "code": pa.array(codes[order[firsts]].view(np.int64)),
-                    "f": pa.array(times),
-                }
-            )
+            if len(at):
+                codes, _, times = parsed.sums(parsed.codes(size)[at], at)
+                yield pa.record_batch({"code": pa.array(codes.view(np.int64)), "f": pa.array(times)})
+
+    return run
+
+
+def _spelled(longest: int, frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the phrases themselves whose hashes are listed."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parsed = _Parsed.of(batch)
+            for size in range(1, longest + 1):
+                codes = parsed.codes(size)
+                at = np.flatnonzero(parsed.fitting(size) & _listed(frequent.value, codes))
+                if not len(at):
+                    continue
+                _, one, times = parsed.sums(codes[at], at)
+                yield pa.record_batch(
+                    {
+                        "lang": batch.column("lang").take(pa.array(parsed.chunk[one])),
+                        "phrase": gathered(parsed.data, parsed.words.starts[one], parsed.words.ends[one + size - 1]),
+                        "size": pa.array(np.full(len(one), size, dtype=np.int32)),
+                        "f": pa.array(times),
+                    }
+                )
 
     return run
 
@@ -135,11 +181,10 @@ def _listed(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """One bit for each phrase hash; at most 2**20 words reach the driver, however many phrases there are."""
-    bit = F.col("code").bitwiseAND((1 << FILTER_BITS) - 1)
-    word = F.shiftright(bit, 6)
-    rows = phrases.groupBy(word.alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(code & 63 as int))")).alias("bits")).toArrow()
+def _bitmap(hashes: DataFrame) -> np.ndarray:
+    """One bit for each hash; at most 2**20 words reach the driver, however many hashes there are."""
+    word = F.shiftright(F.col("code").bitwiseAND((1 << FILTER_BITS) - 1), 6)
+    rows = hashes.groupBy(word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(code & 63 as int))")).alias("bits")).toArrow()
     bitmap = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
     bitmap[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return bitmap
@@ -153,15 +198,14 @@ def frequent_phrases(chunks: DataFrame, min_count: int, longest: int = LONGEST)
     if not 1 <= longest <= LONGEST:
         raise ValueError(f"phrases have 1 to {LONGEST} words")
     context = chunks.sparkSession.sparkContext
-    found, filtered = None, None
+    frequent, shorter = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64), None
     for size in range(1, longest + 1):
-        counted = chunks.mapInArrow(_phrases(size, filtered), "lang string, phrase string, code long, f long")
-        counted = counted.groupBy("lang", "phrase").agg(F.first("code").alias("code"), F.sum("f").alias("f")).where(F.col("f") >= min_count)
-        level = stored(counted.withColumn("size", F.lit(size)), "phrases")
-        found = level if found is None else found.unionByName(level)
-        if size < longest:
-            filtered = context.broadcast(_bitmap(level))
-    return found.drop("code")
+        hashes = chunks.mapInArrow(_hashed(size, shorter), "code long, f long").groupBy("code").agg(F.sum("f").alias("f"))
+        level = _bitmap(hashes.where(F.col("f") >= min_count))
+        frequent |= level
+        shorter = context.broadcast(level)
+    spelled = chunks.mapInArrow(_spelled(longest, context.broadcast(frequent)), "lang string, phrase string, size int, f long")
+    return stored(spelled.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count), "phrases")
 
 
 def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000) -> DataFrame:
