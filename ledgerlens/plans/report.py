@@ -322,7 +322,7 @@ def dashboard_payload(tables: dict[str, DataFrame], source: dict[str, str]) -> D
             countries.alias("countries"),
             defaults.alias("defaults"),
             evaluation.alias("metrics"),
-            F.lit("current order measures and the customer's history before the order; the last 20% in time is the test set").alias("feature_note"),
+            F.lit(", ".join([*rk.RAW_FEATURES, "country"])).alias("feature_note"),
         ).alias("cancellation_model"),
         retention_map.alias("retention"),
     )
