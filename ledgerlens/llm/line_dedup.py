@@ -1,86 +1,87 @@
 """Line dedup: remove runs of lines that occur earlier in the corpus.
 
-Winnowing picks fingerprints: in every few neighbouring line pairs, the one
-with the least hash. Two equal runs pick the same fingerprints, so a run that
-holds none that occurs earlier isn't a repeat. From each fingerprint that does,
-the match is extended both ways over the pairs that occur earlier too, and
-the whole run is removed from the later text. A line or pair long enough to be
-a repeat by itself is always a fingerprint.
+The smallest passages that count as repeats are three neighbouring lines, or
+fewer of many words. Winnowing names each passage by its line with the least
+hash, its fingerprint. Equal passages have the same one, so a passage whose
+fingerprint occurs only once can't be a repeat, and most text goes no further.
+From the other fingerprints, passages reach out both ways and are compared
+whole; those that occur earlier join up to the runs that are removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.shared import join_checked
 from ledgerlens.plans.workspace import stored
 
-#: Neighbouring line pairs of which one is a fingerprint.
-WINDOW = 2
-#: Words from which a line or run counts as a repeat, however few lines it has. Such a line is matched alone too.
-LONG_LINE = 50
+#: Neighbouring lines that count as a repeat, however short they are.
+RUN = 3
+#: Words from which fewer lines count as a repeat too.
+LONG_PASSAGE = 50
+#: White space within a line.
+SPACE = "\t\r\f\x0b "
+#: The hash of a blank line, so that other lines are fingerprints before it.
+BLANK = 2**63 - 1
 
 
-def _line_pairs(texts: DataFrame) -> DataFrame:
-    """One row per pair of neighbouring lines, and one per long line.
+def _passages(texts: DataFrame) -> DataFrame:
+    """One row per passage: its first ``line``, ``span`` in lines and ``code``, and the hash ``print`` and line ``print_at`` of its fingerprint."""
+    bare = F.transform(F.split("text", "\n"), lambda line: F.trim(line, F.lit(SPACE)))
+    codes = F.transform("bare", lambda line: F.when(line == "", BLANK).otherwise(F.xxhash64(line)))
+    words = F.transform("bare", lambda line: F.size(F.array_remove(F.split(F.translate(line, SPACE, " " * len(SPACE)), " "), "")))
+    lines = texts.withColumn("bare", bare).select("doc_id", "digest", codes.alias("codes"), words.alias("words"))
 
-    ``pair`` is the hash, ``line`` the number of the first line, ``span`` the
-    count of lines, ``picked`` tells fingerprints, and ``words_to`` and
-    ``words_from`` are the words of the text up to the end and before the start.
-    """
-    space = r"[ \t\r\f\x0B]+"
-    own = Window.partitionBy("doc_id", "digest").orderBy("line")
-    bare = F.regexp_replace("content", f"^{space}|{space}$", "")
-    lines = texts.select("doc_id", "digest", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.select("doc_id", "digest", "line", F.xxhash64(bare).alias("code"), F.when(bare == "", 0).otherwise(F.size(F.split(bare, space))).alias("words"))
-    following = F.lead("code").over(own)
-    lines = lines.withColumn("pair", F.when(following.isNotNull(), F.xxhash64("code", following)))
-    lines = lines.withColumn("next_words", F.lead("words", 1, 0).over(own)).withColumn("before", F.sum("words").over(own) - F.col("words"))
-    lines = lines.withColumn("least", F.min("pair").over(own.rowsBetween(1 - WINDOW, 0)))
-    picked = F.max("least").over(own.rowsBetween(0, WINDOW - 1)) == F.col("pair")
-    lines = lines.withColumn("picked", picked | (F.col("words") + F.col("next_words") >= LONG_LINE))
-
-    def unit(code: str, span: int, words: Column, picked: Column) -> Column:
-        return F.struct(F.col(code).alias("pair"), F.lit(span).alias("span"), picked.alias("picked"), (F.col("before") + words).alias("words_to"))
-
-    pair = F.when(F.col("pair").isNotNull(), unit("pair", 2, F.col("words") + F.col("next_words"), F.col("picked")))
-    alone = F.when(F.col("words") >= LONG_LINE, unit("code", 1, F.col("words"), F.lit(True)))
-    return lines.select("doc_id", "digest", "line", F.col("before").alias("words_from"), F.inline(F.array_compact(F.array(pair, alone))))
+    def passage(start: Column, span: int) -> Column:
+        parts = F.slice("codes", start + 1, span)
+        least = F.array_min(parts)
+        found = F.struct(
+            start.alias("line"), F.lit(span).alias("span"), F.xxhash64(F.lit(span), parts).alias("code"),
+            least.alias("print"), (start + F.array_position(parts, least).cast("int") - 1).alias("print_at"),
+        )
+        n_words = sum((F.get("words", start + k) for k in range(1, span)), F.get("words", start))
+        return F.when((start + span <= F.size("codes")) & (F.lit(span == RUN) | (n_words >= LONG_PASSAGE)), found)
+
+    starts = F.sequence(F.lit(0), F.size("codes") - 1)
+    passages = F.transform(starts, lambda start: F.array_compact(F.array(*[passage(start, span) for span in range(1, RUN + 1)])))
+    return lines.select("doc_id", "digest", F.inline(F.flatten(passages)))
+
+
+def _repeated(rows: DataFrame, key: str, line: str) -> DataFrame:
+    """The values of ``key`` that occur at several places, each with the ``first`` of them."""
+    here = F.struct("doc_id", "digest", F.col(line).alias("line"))
+    return rows.groupBy(key).agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first <> last").select(key, "first")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Remove every run of lines that also occurs earlier.
+    """Remove every line that lies in a passage which also occurs earlier.
 
-    Earlier means a smaller doc_id, or a line further up in the same text. A
-    run is some lines of which each neighbouring two occur together earlier, or
-    one line that does; it must have three lines or ``LONG_LINE`` words. White
-    space around a line doesn't count. Returns one row per row of ``docs``:
+    A passage is three neighbouring lines, or one or two with ``LONG_PASSAGE``
+    words. Earlier means in a text with a smaller doc_id, or further up in the
+    same text; overlaps count, and what is removed there still counts. White
+    space around a line doesn't matter. Returns one row per row of ``docs``:
     ``doc_id``, ``text`` without the removed lines, ``n_lines`` and
     ``n_removed``. A null text stays null and has no lines. Rows equal in doc_id
     and text count as one and come out alike; null doc_ids come before all others.
     """
     texts = docs.select("doc_id", "text").withColumn("digest", F.xxhash64("text"))
-    pairs = stored(_line_pairs(texts.where("text is not null")), "line-pairs")
-    here = F.struct("doc_id", "digest", "line")
-    first = pairs.groupBy("pair").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first <> last").select("pair", "first")
-    later = pairs.join(first, "pair").where(here > F.col("first")).select("doc_id", "digest", "line", "span", "picked", "words_from", "words_to").distinct()
-
-    own = Window.partitionBy("doc_id", "digest")
-    reach = F.max(F.col("line") + F.col("span")).over(own.orderBy("line", "span").rowsBetween(Window.unboundedPreceding, -1))
-    runs = later.withColumn("opens", F.when(F.col("line") >= reach, 1).otherwise(0))
-    runs = runs.withColumn("run", F.sum("opens").over(own.orderBy("line", "span").rowsBetween(Window.unboundedPreceding, 0)))
-    found = runs.groupBy("doc_id", "digest", "run").agg(F.min("line").alias("start"), F.max(F.col("line") + F.col("span")).alias("end"), F.max("picked").alias("picked"), (F.max("words_to") - F.min("words_from")).alias("words"))
-    cuts = found.where(F.col("picked") & ((F.col("end") - F.col("start") > WINDOW) | (F.col("words") >= LONG_LINE))).groupBy("doc_id", "digest").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cuts"))
-    cuts = stored(cuts.select(F.col("doc_id").alias("in_doc"), F.col("digest").alias("in_text"), "cuts"), "repeated-runs")
-
-    joined = join_checked(
-        texts.withColumn("in_doc", F.col("doc_id")).withColumn("in_text", F.col("digest")), cuts, ["in_doc", "in_text"], "left"
-    )
-    marked = joined.withColumn("lines", F.split("text", "\n"))
-    kept = F.filter("lines", lambda _, i: ~F.exists("cuts", lambda cut: (i >= cut["start"]) & (i < cut["end"])))
+    passages = stored(_passages(texts.where("text is not null")), "passages")
+    prints = stored(_repeated(passages, "print", "print_at").select("print"), "fingerprints")
+    likely = stored(join_checked(passages, prints, ["print"], "left_semi").drop("print", "print_at"), "likely-repeats")
+    first = stored(_repeated(likely, "code", "line"), "first-places")
+    later = join_checked(likely, first, ["code"], "inner").where(F.struct("doc_id", "digest", "line") > F.col("first"))
+
+    in_doc = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("in_doc")
+    gone = later.select(in_doc, F.col("digest").alias("in_text"), F.explode(F.sequence("line", F.expr("line + span - 1"))).alias("line"))
+    cuts = stored(gone.groupBy("in_doc", "in_text").agg(F.collect_set("line").alias("gone")), "repeated-lines")
+
+    joined = join_checked(texts.select("doc_id", "text", in_doc, F.col("digest").alias("in_text")), cuts, ["in_doc", "in_text"], "left")
+    split = joined.withColumn("lines", F.split("text", "\n"))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    split = split.withColumn("left", F.when(F.col("gone").isNotNull(), left))
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size("lines"))
-    return marked.withColumn("kept", F.when(F.col("cuts").isNull(), F.col("lines")).otherwise(kept)).select(
-        "doc_id", F.array_join("kept", "\n").alias("text"), n_lines.cast("long").alias("n_lines"),
-        F.when(F.col("cuts").isNull(), 0).otherwise(F.size("lines") - F.size("kept")).cast("long").alias("n_removed"),
+    return split.select(
+        "doc_id", F.when(F.col("left").isNull(), F.col("text")).otherwise(F.array_join(F.transform("left", lambda i: F.get("lines", i)), "\n")).alias("text"),
+        n_lines.cast("long").alias("n_lines"), F.when(F.col("left").isNull(), 0).otherwise(F.size("lines") - F.size("left")).cast("long").alias("n_removed"),
     )

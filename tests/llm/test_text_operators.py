@@ -148,28 +148,37 @@ def test_line_runs_equal_brute_force(spark, docs):
     rows = docs[0] + [(1000 + i, "\n".join(sum(([prose(rng, 5), *rng.choice(parts)] for _ in range(3)), [])), "en", "a") for i in range(40)]
     seen, expected = set(), {}
     for i, text, *_ in rows:
-        lines = [x.strip(" \t\r\f\x0b") for x in text.split("\n")] if text is not None else []
-        words = [len(WORD.findall(x)) for x in lines]
-        alone, tied = [], []
-        for k, line in enumerate(lines):
-            alone.append(words[k] >= 50 and line in seen)
-            tied.append(tuple(lines[k : k + 2]) in seen)
-            seen.update([line, tuple(lines[k : k + 2])] if k + 1 < len(lines) else [line])
-        removed, k = 0, 0
-        while k < len(lines):
-            end = k
-            while end + 1 < len(lines) and tied[end]:
-                end += 1
-            if end > k or alone[k]:
-                removed += end + 1 - k if end - k >= 2 or sum(words[k : end + 1]) >= 50 else 0
-            k = end + 1
-        expected[i] = (len(lines), removed)
+        lines = text.split("\n") if text is not None else []
+        bare = [x.strip(" \t\r\f\x0b") for x in lines]
+        gone = set()
+        for k in range(len(lines)):
+            for span in (1, 2, 3):
+                passage = tuple(bare[k : k + span])
+                if len(passage) == span and (span == 3 or sum(len(WORD.findall(x)) for x in passage) >= 50):
+                    gone.update(range(k, k + span) if passage in seen else [])
+                    seen.add(passage)
+        left = "\n".join(x for k, x in enumerate(lines) if k not in gone)
+        expected[i] = (len(lines), len(gone), left if text is not None else None)
     frame = spark.createDataFrame(rows, SCHEMA)
     found = without_repeated_lines(frame).collect()
-    assert {r.doc_id: (r.n_lines, r.n_removed) for r in found} == expected
+    assert {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in found} == expected
     assert without_repeated_lines(frame.where("false")).count() == 0
 
 
+def test_lines_known_from_separate_places_are_kept(spark):
+    texts = ["alpha\nbeta", "beta\ngamma", "alpha\nbeta\ngamma", "delta\nalpha\nbeta\ngamma"]
+    found = without_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == dict(enumerate([*texts[:3], "delta"]))
+
+
+def test_line_dedup_of_odd_rows(spark):
+    rows = [(None, "a\nb\nc"), (None, "a\nb\nc\nd"), (4, "a\nb\nc"), (5, "x\ny\nz"), (5, "x\ny\nz"), (6, None), (7, "")]
+    frame = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, line int")
+    found = sorted((r.doc_id or 0, r.n_lines, r.n_removed) for r in without_repeated_lines(frame).collect())
+    assert [r for r in found if r[0]] == [(4, 3, 3), (5, 3, 0), (5, 3, 0), (6, 0, 0), (7, 1, 0)]
+    assert sum(removed for doc, _, removed in found if not doc) == 3
+
+
 def test_licence_texts_match_in_any_dress(spark):
     mit = next(t for t in KNOWN["MIT"] if len(t) > 500)
     rows = [
