@@ -10,8 +10,10 @@ article. All of its lines are returned, short ones too.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,11 @@ BLOCKS = frozenset(
     "header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements that never hold article text.
-FURNITURE = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
+FURNITURE = frozenset("button dialog head iframe menu noscript object script select style svg template textarea title".split())
+#: Parts of a page beside its article. Some pages wrap everything in one, or never close it.
+PARTS = frozenset("aside footer form header nav".split())
+#: Elements that leave the head of a page open; any other ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements that can hold an article.
 HOLDERS = frozenset("article body div main section td".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -33,20 +39,44 @@ MARKS = re.compile(
     r"newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Characters of article text from which a page part counts as a wrapper on pages without an article element.
+WRAPPED_TEXT = 150
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
+class _Open(NamedTuple):
+    """An open element: its tag, the innermost numbered element, whether text is dropped, and where the innermost block but for p and li begins."""
+
+    tag: str
+    holder: int
+    hidden: bool
+    scope: int
+
+
+class _Line(NamedTuple):
+    text: str
+    tags: int
+    holder: int
+
+
 class _Lines(HTMLParser):
-    """Collects the lines of a page: their text, tag count and enclosing elements."""
+    """Collects the lines of a page: their text, tag count and innermost holder.
+
+    Holders and marked elements are numbered in page order; ``parents`` leads
+    from each to the one around it, and 0 is the page.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        self.open = [_Open("", 0, False, 0)]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.before: list[str] = []
-        self.made = 0
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.marked: set[int] = set()
+        self.lines: list[_Line] = []
+        self.parents = [0]
+        self.in_article = [False]
         self.articles: set[int] = set()
+        self.marked: set[int] = set()
+        self.parts: set[int] = set()
         self._start()
 
     def _start(self) -> None:
@@ -55,11 +85,13 @@ class _Lines(HTMLParser):
 
     def end_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
-        if text and not self.open[-1][2]:
-            self.lines.append((text, self.tags, tuple(number for name, number, _ in self.open if name in HOLDERS or number in self.marked)))
+        if text and not self.open[-1].hidden:
+            self.lines.append(_Line(text, self.tags, self.open[-1].holder))
         self._start()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close("head")
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
@@ -68,36 +100,42 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         if tag == "p" or tag == "li":
-            self._close(tag, self._scope())
-        hidden = self.open[-1][2] or tag in FURNITURE
-        marked = False
-        if not hidden and tag not in ("html", "body", "article", "main"):
-            marked = any(value and name in ("class", "id", "role") and MARKS.search(value) for name, value in attrs)
-            hidden = marked and tag not in BLOCKS and "-" not in tag or tag == "header" and not self.articles.intersection(number for _, number, _ in self.open)
-        self.made += 1
-        if marked and not hidden:
-            self.marked.add(self.made)
-        if hidden and not self.open[-1][2]:
-            visible, self.pieces = self.pieces, []
-            self.open.append((tag, self.made, True))
-            self.before = visible
-        else:
-            self.open.append((tag, self.made, hidden))
-        if tag in ("article", "main"):
-            self.articles.add(self.made)
-
-    def _scope(self) -> int:
-        """Where the innermost block but for p and li begins: an unclosed p or li ends no further out."""
-        return next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] in BLOCKS and self.open[i][0] not in ("p", "li")), 0)
+            self._close(tag, self.open[-1].scope)
+        _, holder, dropped, scope = self.open[-1]
+        part = tag in PARTS and not (tag == "header" and self.in_article[holder])
+        marked = part or tag not in ("html", "body", "article", "main") and any(
+            value and name in ("class", "id", "role") and MARKS.search(value) for name, value in attrs
+        )
+        hidden = dropped or tag in FURNITURE or marked and tag not in BLOCKS and "-" not in tag
+        if hidden and not dropped:
+            self.before, self.pieces = self.pieces, []
+        if not hidden and (marked or tag in HOLDERS):
+            holder = self._number(tag, holder, marked, part)
+        if tag in BLOCKS and tag not in ("p", "li"):
+            scope = len(self.open)
+        self.places[tag].append(len(self.open))
+        self.open.append(_Open(tag, holder, hidden, scope))
+
+    def _number(self, tag: str, parent: int, marked: bool, part: bool) -> int:
+        number = len(self.parents)
+        article = tag in ("article", "main")
+        self.parents.append(parent)
+        self.in_article.append(article or self.in_article[parent])
+        for belongs, numbers in ((article, self.articles), (marked, self.marked), (part, self.parts)):
+            if belongs:
+                numbers.add(number)
+        return number
 
     def _close(self, tag: str, after: int = 0) -> None:
-        for i in range(len(self.open) - 1, after, -1):
-            if self.open[i][0] == tag:
-                was_hidden = self.open[-1][2]
-                del self.open[i:]
-                if was_hidden and not self.open[-1][2]:
-                    self.pieces = self.before
-                return
+        """End the innermost open element of that tag, and all inside it, if it begins further in than ``after``."""
+        if not self.places[tag] or self.places[tag][-1] <= after:
+            return
+        was_hidden, at = self.open[-1].hidden, self.places[tag][-1]
+        for element in self.open[at:]:
+            self.places[element.tag].pop()
+        del self.open[at:]
+        if was_hidden and not self.open[-1].hidden:
+            self.pieces = self.before
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -124,27 +162,45 @@ def _content(ratios: np.ndarray) -> np.ndarray:
         cut = moved
 
 
-def _chosen_lengths(lines: list[tuple[str, int, tuple[int, ...]]]) -> tuple[np.ndarray, dict[int, float]]:
-    """The length of each line of the upper cluster, 0 for others, and their sum in each enclosing element."""
-    lengths = np.array([len(text) for text, _, _ in lines], dtype=float)
-    lengths *= _content(lengths / np.array([max(tags, 1) for _, tags, _ in lines]))
-    held: dict[int, float] = {}
-    for (_, _, holders), length in zip(lines, lengths, strict=True):
-        for holder in holders:
-            held[holder] = held.get(holder, 0.0) + length
-    return lengths, held
+def _article_text(lines: list[_Line], parents: list[int]) -> list[float]:
+    """How many characters of the upper cluster's lines each numbered element holds."""
+    lengths = np.array([len(line.text) for line in lines], dtype=float)
+    lengths *= _content(lengths / np.array([max(line.tags, 1) for line in lines]))
+    held = np.bincount([line.holder for line in lines], lengths, len(parents)).tolist()
+    for number in range(len(parents) - 1, 0, -1):
+        held[parents[number]] += held[number]
+    return held
+
 
+def _inside(parents: list[int], chosen: set[int]) -> list[bool]:
+    """Which numbered elements are among the chosen ones or inside one."""
+    inside = [0 in chosen]
+    for number in range(1, len(parents)):
+        inside.append(number in chosen or inside[parents[number]])
+    return inside
 
-def _without_furniture(page: _Lines) -> list[tuple[str, int, tuple[int, ...]]]:
-    """The lines outside marked elements.
 
-    A mark doesn't count on an element around the article itself: one with
-    nearly all of the upper cluster's text, or with most of it and the page's first article.
+def _without_furniture(page: _Lines) -> list[_Line]:
+    """The lines outside page parts and marked elements.
+
+    One around the article itself doesn't count: it has nearly all of the upper
+    cluster's text, or most of it and the page's first article. A page part
+    must hold that article or, on pages without one, ``WRAPPED_TEXT`` characters.
     """
-    lengths, held = _chosen_lengths(page.lines)
-    first = next((holders for _, _, holders in page.lines if page.articles.intersection(holders)), ())
-    hidden = {m for m in page.marked if held.get(m, 0.0) < (0.5 if m in first else 0.8) * lengths.sum()}
-    return [(text, tags, holders) for text, tags, holders in page.lines if not hidden.intersection(holders)]
+    held = _article_text(page.lines, page.parents)
+    around = set()
+    at = next((line.holder for line in page.lines if page.in_article[line.holder]), 0)
+    while at:
+        around.add(at)
+        at = page.parents[at]
+
+    def wraps(number: int) -> bool:
+        if number in around:
+            return held[number] >= 0.5 * held[0]
+        return held[number] >= 0.8 * held[0] and (number not in page.parts or not around and held[number] >= WRAPPED_TEXT)
+
+    hidden = _inside(page.parents, {number for number in page.marked if not wraps(number)})
+    return [line for line in page.lines if not hidden[line.holder]]
 
 
 def main_text(html: str | None) -> str:
@@ -156,10 +212,11 @@ def main_text(html: str | None) -> str:
     lines = _without_furniture(page) if page.lines else []
     if not lines:
         return ""
-    lengths, held = _chosen_lengths(lines)
-    most = [holder for holder, length in held.items() if length >= 0.8 * lengths.sum()]
-    region = max((h for h in most if h in page.articles), default=None) or max(most, default=None)
-    return " ".join(text for text, _, holders in lines if region is None or region in holders)
+    held = _article_text(lines, page.parents)
+    most = [number for number, length in enumerate(held) if length >= 0.8 * held[0]]
+    region = max((number for number in most if number in page.articles), default=max(most))
+    inside = _inside(page.parents, {region})
+    return " ".join(line.text for line in lines if inside[line.holder])
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -234,6 +235,24 @@ def test_marked_wrappers_around_the_article_are_kept():
     assert main_text(f"<body><article>{body}</article>{comments}</body>") == text
 
 
+def test_unclosed_and_all_enclosing_page_parts_keep_the_article():
+    body = "<p>A long paragraph of the article that goes on and on, up to its end.</p>" * 6
+    text = " ".join(["A long paragraph of the article that goes on and on, up to its end."] * 6)
+    menu = "<ul><li><a href='/'>Home</a><li><a href='/b'>About</a></ul>"
+    assert main_text(f"<html><head><title>T</title><meta name='a'><body>{body}</body></html>") == text
+    assert main_text(f"<head><title>T</title><div>{body}</div>") == text
+    assert main_text(f"<body><form action='/'><nav>{menu}</nav><div>{body}</div><input name='q'></form></body>") == text
+    assert main_text(f"<body><nav>{menu}<article>{body}</article><footer>(c) us</footer></body>") == text
+    assert main_text(f"<body><nav>{menu}<div>{body}</div></body>") == text
+    assert main_text(f"<body><header><h1>Site</h1></header><nav>{menu}</nav><footer>(c) us</footer></body>") == ""
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    start = time.perf_counter()
+    assert main_text("<div>a<b>" * 100_000).startswith("a a a")
+    assert time.perf_counter() - start < 30
+
+
 def test_benchmark_items_are_found_word_for_word_and_reworded(spark):
     rng = random.Random(9)
     items = [prose(rng, 30, 400) for _ in range(20)]
