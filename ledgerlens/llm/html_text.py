@@ -183,9 +183,10 @@ def _inside(parents: list[int], chosen: set[int]) -> list[bool]:
 def _without_furniture(page: _Lines) -> list[_Line]:
     """The lines outside page parts and marked elements.
 
-    One around the article itself doesn't count: it has nearly all of the upper
-    cluster's text, or most of it and the page's first article. A page part
-    must hold that article or, on pages without one, ``WRAPPED_TEXT`` characters.
+    One around the article itself doesn't count. It holds the page's first
+    article element, with most of the upper cluster's text. On pages without
+    such an element it holds nearly all of that text, a page part at least
+    ``WRAPPED_TEXT`` characters.
     """
     held = _article_text(page.lines, page.parents)
     around = set()
@@ -195,9 +196,9 @@ def _without_furniture(page: _Lines) -> list[_Line]:
         at = page.parents[at]
 
     def wraps(number: int) -> bool:
-        if number in around:
-            return held[number] >= 0.5 * held[0]
-        return held[number] >= 0.8 * held[0] and (number not in page.parts or not around and held[number] >= WRAPPED_TEXT)
+        if around:
+            return number in around and held[number] >= 0.5 * held[0]
+        return held[number] >= max(0.8 * held[0], WRAPPED_TEXT if number in page.parts else 0)
 
     hidden = _inside(page.parents, {number for number in page.marked if not wraps(number)})
     return [line for line in page.lines if not hidden[line.holder]]

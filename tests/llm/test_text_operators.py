@@ -244,6 +244,7 @@ def test_unclosed_and_all_enclosing_page_parts_keep_the_article():
     assert main_text(f"<body><form action='/'><nav>{menu}</nav><div>{body}</div><input name='q'></form></body>") == text
     assert main_text(f"<body><nav>{menu}<article>{body}</article><footer>(c) us</footer></body>") == text
     assert main_text(f"<body><nav>{menu}<div>{body}</div></body>") == text
+    assert main_text(f"<body><article><p>Short one.</p></article><div class='comments'>{body}</div></body>") == "Short one."
     assert main_text(f"<body><header><h1>Site</h1></header><nav>{menu}</nav><footer>(c) us</footer></body>") == ""
 
 
