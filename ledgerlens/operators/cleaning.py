@@ -204,3 +204,30 @@ def rejected_line_summary(rejected: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rejected_rows"),
         *[F.count_if(F.col(name)).alias(name) for name in FLAG_COLUMNS],
     )
+
+
+def merge_rewritten_copies(lines: DataFrame) -> DataFrame:
+    """Valid lines with those equal in all but their country merged into one.
+
+    Copies of a line survive the removal of repeats if their raw text differed,
+    by padding or a missing country. ``copies`` counts them; the country is the
+    smallest one known.
+    """
+    same = ["invoice_no", "stock_code", "description", "quantity", "invoice_ts", "unit_price", "customer_id"]
+    derived = ["is_cancelled", "line_value", "year_month"]
+    known = F.min(F.when(F.col("country") != UNKNOWN_COUNTRY, F.col("country")))
+    merged = lines.groupBy(*same).agg(
+        F.coalesce(known, F.lit(UNKNOWN_COUNTRY)).alias("country"), *[F.any_value(c).alias(c) for c in derived], F.count("*").alias("copies")
+    )
+    return merged.select(*LINE_COLUMNS, "copies")
+
+
+def surplus_of_copies(merged: DataFrame) -> DataFrame:
+    """The merged lines that had copies, with the units and value these added."""
+    surplus = F.col("copies") - 1
+    return merged.filter("copies > 1").select(
+        *[c for c in LINE_COLUMNS if c not in ("line_value", "year_month")],
+        "copies",
+        (surplus * F.abs("quantity")).alias("surplus_units"),
+        (surplus * F.col("line_value")).alias("surplus_value"),
+    )

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import baskets as bk
 from ledgerlens.operators import cleaning, lookup, sales
+from ledgerlens.operators import changes as cg
 from ledgerlens.operators import cohorts as ch
 from ledgerlens.operators import insights as ins
 from ledgerlens.operators import metrics as mt
 from ledgerlens.operators import products as pr
 from ledgerlens.operators import rfm as rf
+from ledgerlens.operators import reorders as ro
 from ledgerlens.operators import repurchase as rp
 from ledgerlens.operators import returns as rt
 from ledgerlens.operators import risk as rk
@@ -68,6 +70,16 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def surviving_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that cleaning still counts twice, as their copies were written differently.
+
+    Writes the valid lines with each of them once.
+    """
+    merged = cleaning.merge_rewritten_copies(_ledger(spark, data_dir).lines)
+    path = write_table(merged, new_run_dir(spark, "merged-copies"), partition_by=["year_month"])
+    return cleaning.surplus_of_copies(spark.read.parquet(path))
+
+
 def rejected_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     legacy, current = read_ledger_tables(spark, data_dir)
     return cleaning.rejected_line_summary(cleaning.rejected_lines(legacy, current))
@@ -109,6 +121,12 @@ def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_kpis(data.lines, data.invoices)
 
 
+def explain_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue against the year before, by customers, products, volume and price."""
+    columns = ["customer_id", "stock_code", "quantity", "line_value", "invoice_ts", "year_month"]
+    return cg.explain_revenue_change(stored(_ledger(spark, data_dir).sales.select(*columns), "sold-lines"))
+
+
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.approx_monthly_customers(_ledger(spark, data_dir).invoices)
 
@@ -116,6 +134,13 @@ def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- products
 
 
+def due_reorders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that customers are due to order again; written as the reminder table."""
+    columns = ["customer_id", "stock_code", "description", "quantity", "invoice_ts"]
+    sold = stored(_ledger(spark, data_dir).sales.select(*columns), "sold-lines")
+    return spark.read.parquet(write_table(ro.due_reorders(sold, pr.product_names(sold)), new_run_dir(spark, "reminders")))
+
+
 def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.product_totals(_ledger(spark, data_dir).sales)
 
