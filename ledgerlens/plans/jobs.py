@@ -181,15 +181,19 @@ def top_cancelled_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 class _Baskets:
     """Basket relations of one ledger, shared. The eligible baskets are
-    written once: item counts, the basket total and pair counts all read them."""
-
-    def __init__(self, data: LedgerData, min_count: int = 20):
-        self.data = data
-        self.baskets = stored(bk.eligible_baskets(data.sales), "eligible-baskets")
+    written once: item counts, the basket total and pair counts all read them.
+    With ``named``, so are the sales lines' few columns that baskets and product
+    names are made of, so that the ledger is cleaned once for both."""
+
+    def __init__(self, data: LedgerData, min_count: int = 20, named: bool = False):
+        sold = data.sales.select("invoice_no", "stock_code", "description", "invoice_ts")
+        if named:
+            sold = stored(sold, "sold-lines")
+        self.baskets = stored(bk.eligible_baskets(sold), "eligible-baskets")
         self.counts = bk.item_counts(self.baskets)
         self.pairs = bk.pair_counts(self.baskets, min_count=min_count, prune=True, counts=self.counts)
         self.metrics = bk.pair_metrics(self.pairs, self.counts)
-        self.names = pr.product_names(data.sales)
+        self.names = pr.product_names(sold)
 
     def two_way(self) -> DataFrame:
         return bk.two_way_rules(self.metrics, self.names)
@@ -215,28 +219,28 @@ def basket_pair_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _Baskets(_ledger(spark, data_dir))
+    b = _Baskets(_ledger(spark, data_dir), named=True)
     return bk.association_rules(b.metrics, b.names)
 
 
 def two_way_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _Baskets(_ledger(spark, data_dir)).two_way()
+    return _Baskets(_ledger(spark, data_dir), named=True).two_way()
 
 
 def top_associations(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _Baskets(_ledger(spark, data_dir))
+    b = _Baskets(_ledger(spark, data_dir), named=True)
     return bk.top_associations(b.metrics, b.names)
 
 
 def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five co-purchases per product; written as the recommendation table."""
-    recs = _Baskets(_ledger(spark, data_dir)).recommendations()
+    recs = _Baskets(_ledger(spark, data_dir), named=True).recommendations()
     return spark.read.parquet(write_table(recs, new_run_dir(spark, "recommendations")))
 
 
 def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _ledger(spark, data_dir)
-    b = _Baskets(data)
+    b = _Baskets(data, named=True)
     requests = data.table("recommend_requests")
     return lookup.recommend_for_requests(
         requests, b.names, b.counts, b.recommendations(), term_lengths=lookup.term_lengths(requests)
