@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _RUNS = "ledgerlens-runs"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -53,10 +54,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     order events, the labelled model table): later passes read the
     written files instead of repeating the cleaning of the whole ledger, and
     the lineage is cut, so a lost executor costs a re-read, not a rebuild.
+    Nothing reads the shuffle files of the write again, so Spark frees them as
+    soon as it ends; a long job holds those of one step, not of all.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, label)
-    df.write.mode("overwrite").parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.parquet(path)
 
 
