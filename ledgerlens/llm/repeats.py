@@ -114,11 +114,11 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = data[bounds[i] : bounds[i + 1]]
             for p in phrases:
                 if (end := p["first"] + p["size"] + LENGTH - 1) <= len(text):
-                    rows.append((i, p["trigger"], p["first"], text[p["first"] : end].tobytes()))
-        row, trigger, first, content = zip(*rows, strict=True) if rows else ((), (), (), ())
+                    rows.append((i, p["trigger"], p["parts"], p["first"], text[p["first"] : end].tobytes()))
+        row, trigger, parts, first, content = zip(*rows, strict=True) if rows else ((), (), (), (), ())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("place").take(pa.array(row, pa.int64())), pa.array(trigger, pa.int64()), pa.array(first, pa.int64()), pa.array(content, pa.binary())],
-            ["place", "trigger", "first", "content"],
+            [batch.column("place").take(pa.array(row, pa.int64())), pa.array(trigger, pa.int64()), pa.array(parts, pa.int32()), pa.array(first, pa.int64()), pa.array(content, pa.binary())],
+            ["place", "trigger", "parts", "first", "content"],
         )
 
 
@@ -203,18 +203,18 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
 
     here = F.struct("place", "first")
     dictionary = stored(found.groupBy("trigger", "phrase").agg(F.min(F.struct("place", "first", "size")).alias("origin"), F.count("*").alias("n")), "dictionary")
-    again = dictionary.where("n > 1").select("phrase", F.struct("origin.place", "origin.first").alias("earliest"))
-    later = found.join(again, "phrase").where(here > F.col("earliest")).select("place", "first", "size")
+    again = dictionary.where("n > 1").select("trigger", "phrase", F.struct("origin.place", "origin.first").alias("earliest"))
+    later = found.join(again, ["trigger", "phrase"]).where(here > F.col("earliest")).select("place", "first", "size")
 
     unlike = dictionary.groupBy("trigger").agg(F.ceil(F.count("*") / TOGETHER).cast("int").alias("parts"), F.count("*").alias("n")).where("n > 1")
-    open_phrases = dictionary.select("trigger", "origin.*").join(unlike.select("trigger"), "trigger", "left_semi")
-    listed = stored(open_phrases.groupBy("place").agg(F.collect_list(F.struct("trigger", "first", "size")).alias("phrases")), "open-phrases")
+    open_phrases = dictionary.select("trigger", "origin.*").join(unlike.select("trigger", "parts"), "trigger")
+    listed = stored(open_phrases.groupBy("place").agg(F.collect_list(F.struct("trigger", "parts", "first", "size")).alias("phrases")), "open-phrases")
     contents = join_checked(texts.select("place", "text"), listed, ["place"], "inner").mapInArrow(
-        _contents, "place long, trigger long, first long, content binary"
+        _contents, "place long, trigger long, parts int, first long, content binary"
     )
-    spread = contents.join(unlike.select("trigger", "parts"), "trigger").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    spread = contents.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     ordered = spread.repartition("trigger", "part").sortWithinPartitions("trigger", "part", "place", "first")
-    repeats = ordered.mapInArrow(_seen_before, "place long, first long, size long")
+    repeats = stored(ordered.mapInArrow(_seen_before, "place long, first long, size long"), "repeats-in-open-phrases")
 
     removed = later.unionByName(repeats)
     removed = stored(removed.groupBy("place").agg(F.collect_list(F.struct("first", "size")).alias("repeats")), "repeats")
