@@ -59,7 +59,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, label)
-    before = spark.conf.get(_FREE_SHUFFLES)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         df.write.mode("overwrite").parquet(path)

@@ -9,7 +9,7 @@ from ledgerlens.operators.cleaning import clean_lines
 from ledgerlens.operators.sales import invoice_rollup, monthly_trend, sales_lines
 from ledgerlens.sources.ledger import CURRENT_SCHEMA, read_ledger_tables
 from ledgerlens.streaming.clean_stream import start_valid_lines_sink
-from ledgerlens.streaming.extracts import merge_late_extracts
+from ledgerlens.streaming.extracts import ExtractMerger, keyed_lines, merge_late_extracts
 from ledgerlens.streaming.trend_stream import MonthlyTrendUpdater, start_monthly_trend
 
 
@@ -62,9 +62,25 @@ def test_stream_trend_revises_months(spark):
 def test_extract_merge_resumes_without_double_counting(spark, data_dirs):
     legacy, current = read_ledger_tables(spark, data_dirs["sf0.001"])
     store = tempfile.mkdtemp(prefix="ledgerlens-test-")
-    merge_late_extracts(spark, legacy, current, store, files_per_batch=50, stop_after=2)
-    merged = merge_late_extracts(spark, legacy, current, store, files_per_batch=50)
-    again = merge_late_extracts(spark, legacy, current, store, files_per_batch=50)
+    merge_late_extracts(spark, legacy, current, store, stop_after=3)
+    files = sorted(r[0] for r in current.select("source_file").distinct().collect())
+    logged = spark.read.parquet(f"{store}/merged_files")
+    assert sorted(r[0] for r in logged.collect() if r[0] in files) == files[:2]
+    merged = merge_late_extracts(spark, legacy, current, store)
+    again = merge_late_extracts(spark, legacy, current, store)
+    assert spark.read.parquet(f"{store}/merged_files").count() == len(files) + 1
     want = sorted(map(tuple, clean_lines(legacy, current).collect()), key=str)
     assert sorted(map(tuple, merged.collect()), key=str) == want
     assert again.count() == len(want)
+
+
+def test_file_merged_but_not_logged_adds_nothing_twice(spark):
+    rows = _rows(spark)
+    merger = ExtractMerger(spark, tempfile.mkdtemp(prefix="ledgerlens-test-"))
+    lines = keyed_lines(rows, "invoice_lines")
+    months = [r[0] for r in lines.select("year_month").distinct().collect()]
+    merger.merge(lines, "first")
+    once = merger.stored().count()
+    merger.merge(lines, "first")
+    merger.merge(lines, "again", months)
+    assert once == merger.stored().count() == clean_lines(rows).count()
