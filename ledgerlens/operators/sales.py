@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import month_label, weekday0
-from ledgerlens.functions.money import money_sum
+from ledgerlens.functions.money import MONEY, money_sum
 
 # English weekday names, Monday first (weekday 0).
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -139,32 +139,42 @@ def combine_single_rows(*frames: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(c).alias(c) for c in cols])
 
 
-def sales_kpis(lines: DataFrame, invoices: DataFrame, best_k: int = 4) -> DataFrame:
-    """Headline figures in one row.
+def sales_kpis(lines: DataFrame, best_k: int = 4) -> DataFrame:
+    """Headline figures in one row, from one pass over the valid lines.
 
+    Lines are rolled up to invoices, those to customers, and those to one row.
     Cancel rate is cancelled invoices over sales plus cancelled invoices; an
     invoice with both kinds of line counts on both sides. The date range
     covers every valid line, cancellations included.
     """
-    line_part = lines.agg(
-        F.count(F.lit(1)).alias("valid_rows"),
-        F.count_distinct(F.when(F.col("is_cancelled"), F.col("invoice_no"))).alias("cancelled_invoices"),
-        F.to_date(F.min("invoice_ts")).alias("date_start"),
-        F.to_date(F.max("invoice_ts")).alias("date_end"),
+    sold = ~F.col("is_cancelled")
+    invoices = lines.groupBy("invoice_no").agg(
+        F.min_by(F.when(sold, F.col("customer_id")), F.when(sold, F.struct("invoice_ts", "customer_id"))).alias("customer_id"),
+        F.max(sold.cast("int")).alias("sales"),
+        F.max(F.col("is_cancelled").cast("int")).alias("cancelled"),
+        money_sum(F.when(sold, F.col("line_value"))).alias("revenue"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.min("invoice_ts").alias("first_ts"),
+        F.max("invoice_ts").alias("last_ts"),
     )
-    invoice_part = invoices.agg(
-        F.count(F.lit(1)).alias("orders"),
-        money_sum("revenue").alias("revenue"),
+    customers = invoices.groupBy("customer_id").agg(
+        F.sum("sales").alias("orders"),
+        F.sum("cancelled").alias("cancelled"),
+        F.sum(F.col("revenue").cast(MONEY)).alias("revenue"),
+        F.sum("n_lines").alias("n_lines"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
     )
-    customer_part = (
-        invoices.groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(
-            F.count(F.lit(1)).alias("customers"),
-            F.count_if(F.col("n") >= 2).alias("repeat_customers"),
-        )
+    row = customers.agg(
+        F.coalesce(F.sum("n_lines"), F.lit(0)).alias("valid_rows"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+        F.count_if(F.col("orders") >= 1).alias("customers"),
+        F.count_if(F.col("orders") >= 2).alias("repeat_customers"),
+        F.coalesce(F.sum("cancelled"), F.lit(0)).alias("cancelled_invoices"),
+        money_sum("revenue").alias("revenue"),
+        F.to_date(F.min("first_ts")).alias("date_start"),
+        F.to_date(F.max("last_ts")).alias("date_end"),
     )
-    row = combine_single_rows(line_part, invoice_part, customer_part)
     return row.select(
         F.col("valid_rows").cast("bigint"),
         F.col("orders").cast("bigint"),

@@ -27,8 +27,7 @@ from ledgerlens.operators import returns as rt
 from ledgerlens.operators import risk as rk
 from ledgerlens.operators import suggestions as sg
 from ledgerlens.operators.drift import input_drift
-from ledgerlens.operators.kmeans import assign_clusters, fit_kmeans
-from ledgerlens.operators.silhouette import silhouette_scores
+from ledgerlens.operators.silhouette import compare_cluster_counts
 from ledgerlens.sources.models import load_model, save_model
 from ledgerlens.plans.ledger import LedgerData
 from ledgerlens.plans.reconcile import reconcile
@@ -117,8 +116,7 @@ def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = _ledger(spark, data_dir)
-    return sales.sales_kpis(data.lines, data.invoices)
+    return sales.sales_kpis(_ledger(spark, data_dir).lines)
 
 
 def explain_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,13 +282,7 @@ def k_selection(spark: SparkSession, data_dir: str, ks=range(2, 8), n_init: int
     """Inertia and silhouette of the best of ``n_init`` k-means starts per k."""
     z = rf.rfm_standardized(rf.rfm_features(_ledger(spark, data_dir).invoices))
     points = stored(z.select("customer_id", F.array(*rf.Z_COLUMNS).alias("features")), "rfm-points")
-    models = fit_kmeans(points, list(ks), n_init=n_init)
-    labelled = points
-    for k, m in models.items():
-        labelled = assign_clusters(labelled, m.centers).withColumnRenamed("cluster", f"k{k}")
-    scores = {r["labels"]: r["silhouette"] for r in silhouette_scores(labelled, [f"k{k}" for k in models]).collect()}
-    rows = [(k, float(m.inertia), float(scores.get(f"k{k}", 0.0))) for k, m in sorted(models.items())]
-    return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
+    return compare_cluster_counts(points, ks, n_init)
 
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,34 +405,11 @@ def risk_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split sizes and dates, base rate and test metrics; written as a table."""
     r = _Risk(_ledger(spark, data_dir))
     model = _fit(spark, r)
-    evaluation = model_evaluation(r, rk.predict_risk(model, r.part("test")))
+    test = r.part("test")
+    evaluation = mt.model_evaluation(r.part("train"), test, rk.predict_risk(model, test))
     return spark.read.parquet(write_table(evaluation, new_run_dir(spark, "model-evaluation")))
 
 
-def model_evaluation(r: _Risk, scored: DataFrame) -> DataFrame:
-    train, test = r.part("train"), r.part("test")
-    sizes = train.agg(F.count(F.lit(1)).alias("train_events"), F.to_date(F.max("invoice_ts")).alias("train_end"))
-    test_part = test.agg(
-        F.count(F.lit(1)).alias("test_events"),
-        F.to_date(F.min("invoice_ts")).alias("test_start"),
-        F.to_date(F.max("invoice_ts")).alias("test_end"),
-        F.avg(F.col("is_cancelled").cast("double")).alias("test_cancel_rate"),
-    )
-    row = sales.combine_single_rows(sizes, test_part, mt.ranking_metrics(scored), mt.precision_recall(scored))
-    return row.select(
-        F.col("train_events").cast("bigint"),
-        F.col("test_events").cast("bigint"),
-        "train_end",
-        "test_start",
-        "test_end",
-        "test_cancel_rate",
-        "roc_auc",
-        "pr_auc",
-        "precision",
-        "recall",
-    )
-
-
 def score_risk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _ledger(spark, data_dir)
     r = _Risk(data)

@@ -23,8 +23,7 @@ from ledgerlens.operators import metrics as mt
 from ledgerlens.operators import products as pr
 from ledgerlens.operators import rfm as rf
 from ledgerlens.operators import risk as rk
-from ledgerlens.operators.kmeans import assign_clusters, fit_kmeans
-from ledgerlens.operators.silhouette import silhouette_scores
+from ledgerlens.operators.silhouette import compare_cluster_counts
 from ledgerlens.plans.ledger import LedgerData
 from ledgerlens.plans.workspace import stored
 from ledgerlens.sources.models import save_model
@@ -100,7 +99,7 @@ class ReportTables:
         t["customer_segments"] = customers
         t["segment_summary"] = summary
         t["cohort_retention"] = ch.cohort_retention(ch.cohort_counts(ch.cohort_assignments(invoices)))
-        t["sales_kpis"] = sales.sales_kpis(lines, invoices, cfg.segments_k)
+        t["sales_kpis"] = sales.sales_kpis(lines, cfg.segments_k)
         t["headline_insights"] = ins.headline_insights(
             t["abc_summary"], t["weekday_profile"], t["hourly_profile"], t["top_associations"],
             t["top_cancelled_products"],
@@ -109,17 +108,8 @@ class ReportTables:
         return t
 
     def _k_selection(self, rfm: DataFrame) -> DataFrame:
-        cfg = self.config
-        spark = rfm.sparkSession
-        z = rf.rfm_standardized(rfm)
-        points = stored(z.select("customer_id", F.array(*rf.Z_COLUMNS).alias("features")), "rfm-points")
-        models = fit_kmeans(points, list(cfg.ks), n_init=cfg.k_selection_starts)
-        labelled = points
-        for k, m in models.items():
-            labelled = assign_clusters(labelled, m.centers).withColumnRenamed("cluster", f"k{k}")
-        scores = {r["labels"]: r["silhouette"] for r in silhouette_scores(labelled, [f"k{k}" for k in models]).collect()}
-        rows = [(k, float(m.inertia), float(scores.get(f"k{k}", 0.0))) for k, m in sorted(models.items())]
-        return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
+        points = stored(rf.rfm_standardized(rfm).select("customer_id", F.array(*rf.Z_COLUMNS).alias("features")), "rfm-points")
+        return compare_cluster_counts(points, self.config.ks, self.config.k_selection_starts)
 
     def _risk(self, lines: DataFrame, model_dir: str | None) -> dict[str, DataFrame]:
         cfg = self.config
@@ -132,25 +122,11 @@ class ReportTables:
         model = rk.train_risk_model(train, cfg.c)
         if model_dir:
             save_model(model, model_dir)
-        scored = rk.predict_risk(model, test)
-        sizes = train.agg(F.count(F.lit(1)).alias("train_events"), F.to_date(F.max("invoice_ts")).alias("train_end"))
-        test_part = test.agg(
-            F.count(F.lit(1)).alias("test_events"),
-            F.to_date(F.min("invoice_ts")).alias("test_start"),
-            F.to_date(F.max("invoice_ts")).alias("test_end"),
-            F.avg(F.col("is_cancelled").cast("double")).alias("test_cancel_rate"),
-        )
-        evaluation = sales.combine_single_rows(
-            sizes, test_part, mt.ranking_metrics(scored), mt.precision_recall(scored)
-        ).select(
-            F.col("train_events").cast("bigint"), F.col("test_events").cast("bigint"), "train_end", "test_start",
-            "test_end", "test_cancel_rate", "roc_auc", "pr_auc", "precision", "recall",
-        )
         return {
             "risk_features": features,
             "risk_coefficients": rk.model_coefficients(model),
             "feature_defaults": rk.feature_defaults(rk.events_with_history(events, history)),
-            "risk_model_evaluation": evaluation,
+            "risk_model_evaluation": mt.model_evaluation(train, test, rk.predict_risk(model, test)),
         }
 
 

@@ -77,8 +77,7 @@ def test_invoice_revenue(lines):
 
 
 def test_kpis(lines):
-    inv = sales.invoice_rollup(sales.sales_lines(lines))
-    k = sales.sales_kpis(lines, inv).first()
+    k = sales.sales_kpis(lines).first()
     assert (k["orders"], k["customers"], k["revenue"]) == (3, 2, 28.0)
     assert math.isclose(k["aov"], 28 / 3)
     assert k["repeat_rate"] == 0.5
