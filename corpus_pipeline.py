@@ -15,7 +15,7 @@ from ledgerlens.llm.mixing import mixed_order, tempered_weights
 from ledgerlens.llm.ngram_join import near_duplicate_groups
 from ledgerlens.llm.queries import good_labels, read_table
 from ledgerlens.llm.shared import join_checked
-from ledgerlens.llm.sharding import shards_in_order
+from ledgerlens.llm.sharding import interleaved_shards
 from ledgerlens.plans.workspace import new_run_dir, stored
 
 
@@ -51,8 +51,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Deal the mixed documents out to shards that all follow the target weights."""
-    return shards_in_order(docs)
+    """Cut the documents into shards of one mixture; each is read in the mixed order, which follows the target weights."""
+    dealt = stored(interleaved_shards(docs.select("doc_id", "source", "position"), order="position").drop("doc_id", "source"), "shards")
+    return join_checked(docs.drop("shard", "slot"), dealt, ["position"], "inner").drop("position")
 
 
 STAGES = [

@@ -20,13 +20,15 @@ def shuffle_place(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)
 
 
-def interleaved_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 11) -> DataFrame:
+def interleaved_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 11, order: str | None = None) -> DataFrame:
     """Give every row a shard and a slot in it.
 
     ``docs`` needs ``doc_id`` and ``source``; its other columns are carried
     along, but ``shard`` and ``slot`` replace columns of those names. Row counts of shards are
     at most one apart, and slots run from 0 without gaps. A null source is a
     source of its own. Equal doc_ids are ordered arbitrarily next to each other.
+    ``order`` names a column that numbers the rows from 0 without gaps; the slots
+    of each shard then follow it, while the shards hold the same rows as without it.
     """
     rows = docs.select("doc_id", "source", F.struct("*").alias("row"), shuffle_place(seed).alias("shuffle_place"))
     rows = ranked(rows, ["source"], ["shuffle_place", "doc_id"], F.col("shuffle_place"), "source_rank")
@@ -36,23 +38,10 @@ def interleaved_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 11) ->
     rows = ranked(rows, [], ["share", "shuffle_place", "doc_id"], F.col("share"), "position")
     total = docs.count()
     start = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
-    return (
-        rows.withColumn("shard", F.expr(f"cast(position * {shards} div {max(total, 1)} as int)"))
-        .withColumn("slot", F.col("position") - start)
-        .select(*[F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")], "shard", "slot")
-    )
-
-
-def shards_in_order(docs: DataFrame, shards: int = SHARDS, seed: int = 11) -> DataFrame:
-    """Deal rows that have an order out to shards, so that each shard follows it.
-
-    ``position`` numbers the rows of ``docs`` from 0 without gaps. Each run of
-    ``shards`` rows puts one row in every shard, from a shard that a seeded hash picks, so
-    blocks of one source don't fall on the same shards again and again. The
-    first slots of all shards together are the first rows of the order.
-    ``shard`` and ``slot`` replace ``position`` and columns of their names.
-    """
-    made = ("position", "shard", "slot")
-    slot = F.expr(f"position div {shards}")
-    shard = F.pmod(F.col("position") + F.pmod(F.xxhash64(F.lit(seed), slot), F.lit(shards)), F.lit(shards)).cast("int")
-    return docs.select(*[c for c in docs.columns if c.lower() not in made], shard.alias("shard"), slot.alias("slot"))
+    rows = rows.withColumn("shard", F.expr(f"cast(position * {shards} div {max(total, 1)} as int)"))
+    if order is None:
+        rows = rows.withColumn("slot", F.col("position") - start)
+    else:
+        rows = rows.withColumn("place", F.col("row")[order])
+        rows = ranked(rows, ["shard"], ["place"], F.col("place") / max(total, 1), "slot")
+    return rows.select(*[F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")], "shard", "slot")

@@ -142,3 +142,5 @@ def test_shards_of_the_pipeline_follow_the_mixed_order(spark):
     share = 2000**0.7 / (2000**0.7 + 20000**0.7)
     early = [sum(s[i] == "small" for i in range(400)) / 400 for s in slots.values()]
     assert abs(sum(early) / 24 - share) < 0.01 and all(abs(e - share) < 0.04 for e in early)
+    small = [sum(source == "small" for source in s.values()) for s in slots.values()]
+    assert all(abs(n - 2000 / 24) <= 2 for n in small)
