@@ -69,6 +69,12 @@ def test_sources_that_last_longer_go_on_in_proportion():
     assert abs(rest["b"] - 75) <= 1
 
 
+def test_blocks_have_the_same_size_in_large_tables(spark):
+    docs = spark.range(60000).selectExpr("id as doc_id", "if(id % 3 = 0, 'a', 'b') as source")
+    rows = mixed_order(docs, {"a": 1.0, "b": 1.0}, block_rows=1).selectExpr("count(*)", "count(distinct source, block)", "max(turn)", "max(position)")
+    assert tuple(rows.first()) == (60000, 60000, 60000, 59999)
+
+
 def test_weights_must_be_positive_and_unique(spark, sources):
     for weight in (0.0, -1.0):
         with pytest.raises(ValueError):
