@@ -53,6 +53,12 @@ def test_audit_counts(dirty):
     }
 
 
+def test_lines_of_an_invoice_are_shuffled_once(dirty):
+    events = risk.order_events(cleaning.clean_lines(dirty, dirty))
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # one for each extract
+
+
 def test_cancellations_and_values(lines):
     got = {(r["invoice_no"], r["line_value"], r["country"]) for r in lines.filter("is_cancelled").collect()}
     assert got == {("c1002", 5.0, "UK"), ("1003", 6.0, "Unknown")}
