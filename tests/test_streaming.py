@@ -44,6 +44,19 @@ def test_stream_cleaning_survives_restart(spark):
     assert len(got) == 4
 
 
+def test_seen_rows_are_kept_on_disk(spark):
+    df = _rows(spark)
+    run = tempfile.mkdtemp(prefix="ledgerlens-test-")
+    _stage(df, f"{run}/landing", sorted(r[0] for r in df.select("source_file").distinct().collect()))
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    query = start_valid_lines_sink(spark.readStream.schema(df.schema).parquet(f"{run}/landing/*"), f"{run}/sink", f"{run}/ckpt")
+    query.awaitTermination()
+    metrics = query.recentProgress[0].stateOperators[0].customMetrics
+    assert any(name.startswith("rocksdb") for name in metrics)
+    assert spark.conf.get(setting) == before
+
+
 def test_stream_trend_revises_months(spark):
     df = _rows(spark)
     run = tempfile.mkdtemp(prefix="ledgerlens-test-")
