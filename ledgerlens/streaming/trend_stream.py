@@ -25,7 +25,7 @@ from ledgerlens.functions.dates import month_label
 from ledgerlens.functions.money import MONEY
 from ledgerlens.operators.sales import sales_lines
 from ledgerlens.sources.tables import write_table
-from ledgerlens.streaming.clean_stream import clean_line_stream
+from ledgerlens.streaming.clean_stream import clean_line_stream, start_with_state_on_disk
 
 CONTRIBUTION_SCHEMA = (
     "invoice_no string, first_ts timestamp_ntz, first_customer struct<invoice_ts:timestamp_ntz,customer_id:string>, "
@@ -109,4 +109,4 @@ def start_monthly_trend(
     trend table current after every micro-batch."""
     writer = clean_line_stream(rows).writeStream.foreachBatch(updater).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state_on_disk(writer, rows.sparkSession)
