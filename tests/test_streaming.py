@@ -97,3 +97,16 @@ def test_file_merged_but_not_logged_adds_nothing_twice(spark):
     merger.merge(lines, "first")
     merger.merge(lines, "again", months)
     assert once == merger.stored().count() == clean_lines(rows).count()
+
+
+def test_waiting_files_are_compared_with_the_table_once(spark, monkeypatch):
+    rows = _rows(spark)
+    compared, stored_files = [], []
+    unseen, append = ExtractMerger.unseen, ExtractMerger.append
+    monkeypatch.setattr(ExtractMerger, "unseen", lambda self, *a: compared.append(1) or unseen(self, *a))
+    monkeypatch.setattr(ExtractMerger, "append", lambda self, lines: stored_files.append(lines.count()) or append(self, lines))
+    store = tempfile.mkdtemp(prefix="ledgerlens-test-")
+    merged = merge_late_extracts(spark, rows.limit(0), rows, store)
+    assert len(compared) == 2  # the older extract, then all four files
+    assert stored_files == [0, 1, 1, 1, 1]
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, clean_lines(rows).collect()))
