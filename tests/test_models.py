@@ -1,5 +1,6 @@
 """Fitted models: planted clusters, the logistic optimum, scoring parity."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import risk
 from ledgerlens.operators.kmeans import assign_clusters, fit_kmeans
 from ledgerlens.plans import jobs
+from ledgerlens.plans.ledger import LedgerData
+from ledgerlens.sources.ledger import CURRENT_SCHEMA
 
 
 def test_kmeans_finds_planted_clusters(spark):
@@ -123,3 +126,16 @@ def test_scoring_fills_missing_inputs_with_medians(spark):
     got = {r["request_id"]: r["probability"] for r in risk.score_requests(reqs, coefficients, defaults).collect()}
     assert math.isclose(got[1], 1 / (1 + math.exp(-5.0)))
     assert math.isclose(got[2], 1 / (1 + math.exp(-3.0)))
+
+
+def test_medians_are_taken_from_written_inputs(spark, monkeypatch):
+    # Made-up extract rows: three orders of one customer.
+    day = dt.datetime(2023, 2, 1)
+    rows = [(str(n), "A", "Mug", str(n), f"2023-01-0{n} 10:00:00", "5", "1", "UK", "ledger_20230201.csv", day) for n in (1, 2, 4)]
+    extract = spark.createDataFrame(rows, CURRENT_SCHEMA)
+    written, stored = [], jobs.stored
+    monkeypatch.setattr(jobs, "stored", lambda df, label: written.append(label) or stored(df, label))
+    medians = jobs._Risk(LedgerData(spark, extract, extract.limit(0))).defaults()
+    assert written == ["order-events", "order-inputs"]
+    found = {r["feature"]: r["median"] for r in medians.collect()}
+    assert (found["total_quantity"], found["prior_orders"]) == (2.0, 1.0)
