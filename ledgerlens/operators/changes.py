@@ -20,6 +20,8 @@ def explain_revenue_change(sales: DataFrame) -> DataFrame:
 
     Lines are summed per month, customer and product first. The window over a
     customer's month then holds one row per product, however many lines it had.
+    A month and the same month a year later share their ``season``, so lines
+    are shuffled once, by customer and season, before they count for both.
     """
     sold = sales.filter(F.col("quantity").isNotNull())
     latest = sold.select(F.max("invoice_ts")).scalar()
@@ -29,11 +31,12 @@ def explain_revenue_change(sales: DataFrame) -> DataFrame:
     now = F.struct(F.col("year_month").alias("month"), value.alias("now"), none.alias("before"), F.col("quantity").alias("units"), nothing.alias("units_before"))
     before = F.struct(next_year.alias("month"), none.alias("now"), value.alias("before"), nothing.alias("units"), F.col("quantity").alias("units_before"))
     counts = (next_year != F.date_format(latest, "yyyy-MM")) | (F.dayofmonth("invoice_ts") <= F.dayofmonth(latest))
-    sides = sold.select("customer_id", "stock_code", F.inline(F.array_compact(F.array(now, F.when(counts, before)))))
+    together = sold.withColumn("season", F.month("invoice_ts")).repartition("customer_id", "season")
+    sides = together.select("customer_id", "season", "stock_code", F.inline(F.array_compact(F.array(now, F.when(counts, before)))))
 
     measures = ["now", "before", "units", "units_before"]
-    bought = sides.groupBy("month", "customer_id", "stock_code").agg(*[F.sum(m).cast(sides.schema[m].dataType).alias(m) for m in measures])
-    own = Window.partitionBy("month", "customer_id")
+    bought = sides.groupBy("customer_id", "season", "month", "stock_code").agg(*[F.sum(m).cast(sides.schema[m].dataType).alias(m) for m in measures])
+    own = Window.partitionBy("customer_id", "season", "month")
     bought = bought.withColumn("gained", F.sum("units_before").over(own) == 0).withColumn("lost", F.sum("units").over(own) == 0)
 
     def total(measure: str, condition: Column) -> Column:
