@@ -35,3 +35,9 @@ def test_revenue_change_shuffles_lines_by_customer_once(spark, ledger):
     change = explain_revenue_change(sales)
     assert len([s for s in _shuffles(change) if "customer_id" in s]) == 1
     assert change.count() > 0
+
+
+def test_merged_copies_are_written_where_they_are(spark, ledger):
+    surplus = jobs.surviving_repeats(spark, ledger)
+    assert surplus.count() > 0
+    assert not any("year_month=" in f for f in surplus.inputFiles())
