@@ -30,6 +30,23 @@ def _shuffles(df) -> list[str]:
     return re.findall(r"Exchange (?:hash|range|single)\S*", df._jdf.queryExecution().executedPlan().toString(), re.I)
 
 
+def test_order_events_shuffle_lines_by_invoice_only(spark, ledger):
+    lines = spark.read.parquet(f"{ledger}/legacy_lines.parquet").selectExpr(
+        "invoice_no", "stock_code", "quantity", "invoice_date as invoice_ts", "unit_price", "string(customer_id) as customer_id", "country", "false as is_cancelled", "2D as line_value"
+    )
+    events = risk.order_events(lines)
+    assert len(_shuffles(events)) == 1
+    codes = {}
+    for r in lines.collect():
+        codes.setdefault(r.invoice_no, set()).add(r.stock_code)
+    assert {r.invoice_no: r.unique_products for r in events.collect()} == {i: len(c) for i, c in codes.items()}
+
+
+def test_cleaning_shuffles_each_invoice_number_once(spark, ledger):
+    plan = LedgerData.from_folder(spark, ledger).lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 2 and not re.search(r"hashpartitioning\(_invoice", plan)
+
+
 def test_revenue_change_shuffles_lines_by_customer_once(spark, ledger):
     sales = LedgerData.from_folder(spark, ledger).sales.localCheckpoint()
     change = explain_revenue_change(sales)
