@@ -58,3 +58,11 @@ def test_merged_copies_are_written_where_they_are(spark, ledger):
     surplus = jobs.surviving_repeats(spark, ledger)
     assert surplus.count() > 0
     assert not any("year_month=" in f for f in surplus.inputFiles())
+
+
+def test_medians_beside_a_model_use_its_table(spark, ledger, monkeypatch):
+    r = jobs._Risk(LedgerData.from_folder(spark, ledger))
+    expected = sorted(r.defaults().collect())
+    r.labelled()
+    monkeypatch.setattr(risk, "events_with_history", None)
+    assert sorted(r.defaults().collect()) == expected
