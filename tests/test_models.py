@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import risk
+from ledgerlens.operators import kmeans, risk
+from ledgerlens.operators.cells import summed_cells
 from ledgerlens.operators.kmeans import assign_clusters, fit_kmeans
 from ledgerlens.plans import jobs
 from ledgerlens.plans.ledger import LedgerData
@@ -49,6 +50,22 @@ def test_kmeans_result_is_a_fixed_point(spark):
         assert (nearest == lab).all()
 
 
+def test_kmeans_needs_few_passes_over_all_points(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(f"p{i}", [float(v) for v in rng.normal(0, 1, 2)]) for i in range(3000)]
+    pts = spark.createDataFrame(rows, "customer_id string, features array<double>").repartition(4)
+    passes = []
+    step = kmeans._lloyd_step
+    monkeypatch.setattr(kmeans, "_lloyd_step", lambda *args: passes.append(1) or step(*args))
+    # Cells of several points, as a large table has.
+    monkeypatch.setattr(kmeans, "summed_cells", lambda points, clusters: summed_cells(points, clusters, max_cells=200))
+    model = fit_kmeans(pts, [6], n_init=3)[6]
+    assert len(passes) <= 12
+    x, centers = np.array([r[1] for r in rows]), np.array(model.centers)
+    own = ((x[:, None, :] - centers[None]) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose(centers, [x[own == j].mean(axis=0) for j in range(6)], atol=1e-9)
+
+
 def _newton(x, y, w, c):
     """Minimise c * sum w * logloss + 0.5 * |beta|^2 (intercept free)."""
     xb = np.hstack([x, np.ones((len(x), 1))])
