@@ -66,3 +66,9 @@ def test_medians_beside_a_model_use_its_table(spark, ledger, monkeypatch):
     r.labelled()
     monkeypatch.setattr(risk, "events_with_history", None)
     assert sorted(r.defaults().collect()) == expected
+
+
+def test_time_split_writes_only_the_times_of_orders(spark, ledger):
+    split = jobs.time_split(spark, ledger)
+    assert spark.read.parquet(*split.inputFiles()).columns == ["invoice_no", "invoice_ts"]
+    assert {r.split for r in split.collect()} == {"train", "test"}
